@@ -141,3 +141,82 @@ def top_products(left: DataFrame, right: DataFrame, k: int, left_id: str, right_
            .applyInPandas(_block_products(k, extra_col), "l bigint, r bigint, score double"))
     return out.select(F.col("l").alias(left_id), F.col("r").alias(right_id),
                       F.col("score").alias("predicted_rate"))
+
+
+def _probe_cells(centroids: np.ndarray, sizes: np.ndarray, min_candidates: int, min_probes: int):
+    """For each vector, the cells to search: the cells of the most similar centroids,
+    in order, until they hold at least ``min_candidates`` vectors."""
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            a = np.vstack(pdf["unit"].to_numpy())
+            order = np.argsort(-(a @ centroids.T), axis=1, kind="stable")
+            ids, cells = [], []
+            for row_id, row in zip(pdf["id"].to_numpy(), order):
+                cumulative = np.cumsum(sizes[row])
+                count = max(min_probes, int(np.searchsorted(cumulative, min_candidates)) + 1)
+                chosen = row[:min(count, len(row))]
+                ids.extend([row_id] * len(chosen))
+                cells.extend(chosen.tolist())
+            yield pd.DataFrame({"id": np.array(ids, dtype=np.int64),
+                                "cell": np.array(cells, dtype=np.int32)})
+    return run
+
+
+def approx_nearest_vectors(vectors: DataFrame, k: int = 40, id_col: str = "user_id",
+                           vec_col: str = "features", cells: int | None = None,
+                           candidates_per_user: int | None = None, min_probes: int = 2,
+                           seed: int = 42, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Approximate cosine top-k for very many vectors (same columns as
+    ``nearest_vectors``; every listed similarity is exact, the list may miss some true
+    neighbours).
+
+    Unit vectors are clustered into about sqrt(n) cells with Spark ML's k-means. Each
+    vector searches the cells of its most similar centroids until they hold at least
+    ``candidates_per_user`` vectors (default 10 k), so everyone with enough partners
+    gets k rows. Cells are searched with the blocked products of the exact search:
+    big cells and popular cells are split into blocks of about ``block_rows`` on both
+    sides. Work per vector is about ``candidates_per_user`` instead of n."""
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
+
+    units = normalised(vectors, id_col, vec_col, centre=False)
+    out = None
+    for (dim,) in units.select("dim").distinct().collect():
+        part = units.where(F.col("dim") == dim).select("id", "unit")
+        n = part.count()
+        n_cells = cells or max(1, int(math.sqrt(n)))
+        feats = part.select("id", "unit", array_to_vector("unit").alias("fv"))
+        model = KMeans(k=n_cells, seed=seed, featuresCol="fv", predictionCol="cell",
+                       maxIter=20).fit(feats)
+        centres = np.array([c / (np.linalg.norm(c) or 1.0) for c in model.clusterCenters()])
+        members = model.transform(feats).select("id", "unit", F.col("cell").cast("int"))
+        size_rows = members.groupBy("cell").count().collect()
+        sizes = np.zeros(len(centres), dtype=np.int64)
+        for r in size_rows:
+            sizes[r["cell"]] = r["count"]
+        want = candidates_per_user or 10 * k
+        probes = part.mapInPandas(_probe_cells(centres, sizes, want + 1, min_probes),
+                                  "id long, cell int")
+        queries = probes.join(part, "id")
+        q_per_cell = queries.groupBy("cell").agg(F.count(F.lit(1)).alias("_q"))
+        cell_blocks = members.groupBy("cell").agg(F.count(F.lit(1)).alias("_m")).join(
+            q_per_cell, "cell").select(
+            "cell", F.ceil(F.col("_q") / block_rows).cast("int").alias("_qb"),
+            F.ceil(F.col("_m") / block_rows).cast("int").alias("_mb"))
+        left = queries.join(cell_blocks, "cell").select(
+            "cell", F.pmod(F.xxhash64("id"), F.col("_qb")).cast("int").alias("qb"),
+            F.explode(F.sequence(F.lit(0), F.col("_mb") - 1)).alias("mb"), "id", "unit")
+        right = members.join(cell_blocks, "cell").select(
+            F.col("cell").alias("r_cell"),
+            F.explode(F.sequence(F.lit(0), F.col("_qb") - 1)).alias("r_qb"),
+            F.pmod(F.xxhash64("id"), F.col("_mb")).cast("int").alias("r_mb"),
+            F.col("id").alias("r_id"), F.col("unit").alias("r_unit"))
+        found = (left.groupBy("cell", "qb", "mb").cogroup(right.groupBy("r_cell", "r_qb", "r_mb"))
+                 .applyInPandas(_block_top(k, exclude_self=True), NEIGHBOUR_SCHEMA))
+        found = found.dropDuplicates(["user_id", "neighbour_id"])
+        out = found if out is None else out.unionByName(found)
+    ranked = top_k(out, "user_id", "neighbour_id", k, score="similarity")
+    return ranked.select("user_id", F.col("rank").cast("int").alias("rank"),
+                         "neighbour_id", "similarity")

@@ -66,7 +66,7 @@ STREAM_DEDUPE_CHANGES_SQL = "SELECT DISTINCT * FROM rating_changes"
 STREAM_BOOK_RATING_TOTALS_SQL = """
 SELECT book_id, count(*) AS inserts, sum(rate) AS rate_sum, sum(rate) / count(*) AS mean_rate
 FROM (SELECT DISTINCT * FROM rating_changes)
-WHERE op = 'insert' AND rate > 0 AND rate <= 10 AND user_id <> -1 GROUP BY book_id
+WHERE op = 'insert' AND rate > 0 AND rate <= 10 AND user_id IS DISTINCT FROM -1 GROUP BY book_id
 """
 
 STREAM_HOURLY_RATING_ACTIVITY_SQL = """
