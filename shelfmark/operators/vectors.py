@@ -18,7 +18,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.operators.topk import TIE_DIGITS, top_k
@@ -139,13 +139,18 @@ def top_products(left: DataFrame, right: DataFrame, k: int, left_id: str, right_
                     F.pmod(F.xxhash64("r_id"), F.lit(rb_count)).cast("int").alias("r_rb"), "*")
     out = (lsel.groupBy("lb", "rb").cogroup(rsel.groupBy("r_lb", "r_rb"))
            .applyInPandas(_block_products(k, extra_col), "l bigint, r bigint, score double"))
-    return out.select(F.col("l").alias(left_id), F.col("r").alias(right_id),
-                      F.col("score").alias("predicted_rate"))
+    allowed = l.select(F.col("id").alias("l"), (F.lit(k) + (F.col(extra_col) if extra_col else F.lit(0)))
+                       .alias("_keep"))
+    w = Window.partitionBy("l").orderBy(F.round("score", TIE_DIGITS).desc(), F.col("r"))
+    ranked = out.join(allowed, "l").withColumn("_rank", F.row_number().over(w)).where(
+        F.col("_rank") <= F.col("_keep"))
+    return ranked.select(F.col("l").alias(left_id), F.col("r").alias(right_id),
+                         F.col("score").alias("predicted_rate"))
 
 
-def _probe_cells(centroids: np.ndarray, sizes: np.ndarray, min_candidates: int, min_probes: int):
-    """For each vector, the cells to search: the cells of the most similar centroids,
-    in order, until they hold at least ``min_candidates`` vectors."""
+def _probe_cells(centroids: np.ndarray, sizes: np.ndarray, min_candidates: int, probes: int):
+    """For each vector, the cells to search: the ``probes`` cells of the most similar
+    centroids, and more in the same order until they hold ``min_candidates`` vectors."""
     def run(batches):
         for pdf in batches:
             if pdf.empty:
@@ -155,7 +160,7 @@ def _probe_cells(centroids: np.ndarray, sizes: np.ndarray, min_candidates: int,
             ids, cells = [], []
             for row_id, row in zip(pdf["id"].to_numpy(), order):
                 cumulative = np.cumsum(sizes[row])
-                count = max(min_probes, int(np.searchsorted(cumulative, min_candidates)) + 1)
+                count = max(probes, int(np.searchsorted(cumulative, min_candidates)) + 1)
                 chosen = row[:min(count, len(row))]
                 ids.extend([row_id] * len(chosen))
                 cells.extend(chosen.tolist())
@@ -164,25 +169,62 @@ def _probe_cells(centroids: np.ndarray, sizes: np.ndarray, min_candidates: int,
     return run
 
 
+def _probes_for_recall(spark, part: DataFrame, members: DataFrame, centres: np.ndarray,
+                       k: int, recall_target: float, sample_size: int, seed: int) -> tuple[int, float]:
+    """Smallest number of probed cells whose measured recall on a sample reaches the
+    target. The sample's exact neighbours come from blocked products against all
+    vectors (``sample_size`` x n work); only ``sample_size`` vectors and
+    ``sample_size`` x k neighbour cells reach the driver."""
+    sample = part.orderBy(F.xxhash64("id", F.lit(seed))).limit(sample_size)
+    truth = top_products(sample.select(F.col("id").alias("q"), F.col("unit").alias("features")),
+                         part.select(F.col("id").alias("n"), F.col("unit").alias("features")),
+                         k + 1, "q", "n")
+    truth = truth.where(F.col("q") != F.col("n"))
+    w = Window.partitionBy("q").orderBy(F.round("predicted_rate", TIE_DIGITS).desc(), F.col("n"))
+    truth = truth.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
+    cells = truth.join(members.select(F.col("id").alias("n"), "cell"), "n").select("q", "cell")
+    needed: dict[int, list[int]] = {}
+    for row in cells.collect():
+        needed.setdefault(row["q"], []).append(row["cell"])
+    vecs = {row["id"]: np.array(row["unit"]) for row in sample.collect()}
+    if not needed:
+        return 1, 1.0
+    positions = []
+    for q, neighbour_cells in needed.items():
+        order = np.argsort(-(centres @ vecs[q]), kind="stable")
+        rank_of = np.empty(len(order), dtype=np.int64)
+        rank_of[order] = np.arange(len(order))
+        positions.append(np.sort(rank_of[neighbour_cells]) + 1)
+    for probes in range(1, len(centres) + 1):
+        recall = float(np.mean([np.count_nonzero(p <= probes) / len(p) for p in positions]))
+        if recall >= recall_target:
+            return probes, recall
+    return len(centres), 1.0
+
+
 def approx_nearest_vectors(vectors: DataFrame, k: int = 40, id_col: str = "user_id",
                            vec_col: str = "features", cells: int | None = None,
-                           candidates_per_user: int | None = None, min_probes: int = 2,
+                           recall_target: float = 0.93, sample_size: int = 256,
                            seed: int = 42, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Approximate cosine top-k for very many vectors (same columns as
-    ``nearest_vectors``; every listed similarity is exact, the list may miss some true
+    ``nearest_vectors``; every listed similarity is exact, a list may miss some true
     neighbours).
 
-    Unit vectors are clustered into about sqrt(n) cells with Spark ML's k-means. Each
-    vector searches the cells of its most similar centroids until they hold at least
-    ``candidates_per_user`` vectors (default 10 k), so everyone with enough partners
-    gets k rows. Cells are searched with the blocked products of the exact search:
-    big cells and popular cells are split into blocks of about ``block_rows`` on both
-    sides. Work per vector is about ``candidates_per_user`` instead of n."""
+    Unit vectors are clustered into about sqrt(n) cells with Spark ML's k-means. The
+    number of cells each vector searches (the cells of its most similar centroids) is
+    the smallest that reaches ``recall_target`` on a sample of vectors whose exact
+    neighbours are computed, so the stated recall holds however clustered the vectors
+    are; every vector searches at least enough cells to hold k other vectors. Cells are
+    searched with the blocked products of the exact search, big and popular cells split
+    into blocks of about ``block_rows`` on both sides. The measured sample recall and
+    probe count are attached as the DataFrame's ``sample_recall`` / ``probes``
+    attributes."""
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
     units = normalised(vectors, id_col, vec_col, centre=False)
-    out = None
+    spark = vectors.sparkSession
+    out, stats = None, []
     for (dim,) in units.select("dim").distinct().collect():
         part = units.where(F.col("dim") == dim).select("id", "unit")
         n = part.count()
@@ -192,14 +234,14 @@ def approx_nearest_vectors(vectors: DataFrame, k: int = 40, id_col: str = "user_
                        maxIter=20).fit(feats)
         centres = np.array([c / (np.linalg.norm(c) or 1.0) for c in model.clusterCenters()])
         members = model.transform(feats).select("id", "unit", F.col("cell").cast("int"))
-        size_rows = members.groupBy("cell").count().collect()
         sizes = np.zeros(len(centres), dtype=np.int64)
-        for r in size_rows:
+        for r in members.groupBy("cell").count().collect():
             sizes[r["cell"]] = r["count"]
-        want = candidates_per_user or 10 * k
-        probes = part.mapInPandas(_probe_cells(centres, sizes, want + 1, min_probes),
-                                  "id long, cell int")
-        queries = probes.join(part, "id")
+        probes, recall = _probes_for_recall(spark, part, members, centres, k, recall_target,
+                                            sample_size, seed)
+        stats.append((int(dim), probes, recall))
+        cell_lists = part.mapInPandas(_probe_cells(centres, sizes, k + 1, probes), "id long, cell int")
+        queries = cell_lists.join(part, "id")
         q_per_cell = queries.groupBy("cell").agg(F.count(F.lit(1)).alias("_q"))
         cell_blocks = members.groupBy("cell").agg(F.count(F.lit(1)).alias("_m")).join(
             q_per_cell, "cell").select(
@@ -215,8 +257,9 @@ def approx_nearest_vectors(vectors: DataFrame, k: int = 40, id_col: str = "user_
             F.col("id").alias("r_id"), F.col("unit").alias("r_unit"))
         found = (left.groupBy("cell", "qb", "mb").cogroup(right.groupBy("r_cell", "r_qb", "r_mb"))
                  .applyInPandas(_block_top(k, exclude_self=True), NEIGHBOUR_SCHEMA))
-        found = found.dropDuplicates(["user_id", "neighbour_id"])
         out = found if out is None else out.unionByName(found)
     ranked = top_k(out, "user_id", "neighbour_id", k, score="similarity")
-    return ranked.select("user_id", F.col("rank").cast("int").alias("rank"),
-                         "neighbour_id", "similarity")
+    result = ranked.select("user_id", F.col("rank").cast("int").alias("rank"),
+                           "neighbour_id", "similarity")
+    result.sample_stats = stats
+    return result
