@@ -144,3 +144,10 @@ def duplicate_isbns(catalog: DataFrame) -> DataFrame:
             .agg(F.array_sort(F.collect_list("book_id")).alias("book_ids"),
                  F.count(F.lit(1)).alias("books"))
             .where(F.col("books") >= 2))
+
+
+def find_by_id(catalog: DataFrame, book_id) -> DataFrame:
+    """The catalogue row with this id, at most one row; a value that is not an integer
+    matches nothing."""
+    number = parse_long(F.lit(str(book_id)))
+    return catalog.where(F.col("book_id") == number).orderBy("book_id").limit(1)

@@ -123,3 +123,12 @@ def book_rating_counts(ratings: DataFrame) -> DataFrame:
         F.sum("_explicit").alias("explicit"), F.count(F.lit(1)).alias("raters"),
         F.sum("_user_rates").alias("distinct_user_rates"),
         F.sum("_rate_sum").alias("rate_sum"))
+
+
+def rating_of(ratings: DataFrame, user_id: int, book_id: int, guest_user: int = -1) -> DataFrame:
+    """The rating row a reader shows for one book (the smallest rating id when the pair
+    has several rows); the guest user has none."""
+    if user_id == guest_user:
+        return ratings.limit(0)
+    return (ratings.where((F.col("user_id") == user_id) & (F.col("book_id") == book_id))
+            .orderBy("rating_id").limit(1))

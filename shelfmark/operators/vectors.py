@@ -22,11 +22,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.operators.topk import TIE_DIGITS, top_k
+from shelfmark.session import work_partitions
 
 DEFAULT_BLOCK_ROWS = 2048
 NEIGHBOUR_SCHEMA = "user_id bigint, neighbour_id bigint, similarity double"
 
 
+def block_count(n: int, block_rows: int, tasks: int) -> int:
+    """Blocks per side: enough that a block holds at most ``block_rows`` vectors, and
+    at least enough that the block pairs (blocks^2) give every task work."""
+    return max(1, math.ceil(n / block_rows), math.ceil(math.sqrt(tasks)))
+
+
 def _sum(arr):
     return F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x)
 
@@ -81,7 +88,7 @@ def nearest_vectors(vectors: DataFrame, k: int = 40, measure: str = "cosine",
         raise ValueError(f"unknown measure {measure!r}")
     units = normalised(vectors, id_col, vec_col, centre=(measure == "pearson"))
     n = units.count()
-    blocks = max(1, math.ceil(n / block_rows))
+    blocks = block_count(n, block_rows, work_partitions(vectors.sparkSession))
     block = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
     others = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     left = units.select("dim", block.alias("lb"), others.alias("rb"), "id", "unit")
@@ -90,6 +97,9 @@ def nearest_vectors(vectors: DataFrame, k: int = 40, measure: str = "cosine",
     right = units.select(F.col("dim").alias("r_dim"), others.alias("r_lb"),
                          block.alias("r_rb"), F.col("id").alias("r_id"),
                          F.col("unit").alias("r_unit"))
+    n_tasks = work_partitions(vectors.sparkSession)
+    left = left.repartition(n_tasks, "dim", "lb", "rb")
+    right = right.repartition(n_tasks, "r_dim", "r_lb", "r_rb")
     candidates = (left.groupBy("dim", "lb", "rb")
                   .cogroup(right.groupBy("r_dim", "r_lb", "r_rb"))
                   .applyInPandas(_block_top(k, exclude_self=True), NEIGHBOUR_SCHEMA))
@@ -128,8 +138,9 @@ def top_products(left: DataFrame, right: DataFrame, k: int, left_id: str, right_
     ``k`` (plus the left row's ``extra_col`` more, when given) per left id, as
     ``<left_id>, <right_id>, predicted_rate``. Blocked like ``nearest_vectors``."""
     n_left, n_right = left.count(), right.count()
-    lb_count = max(1, math.ceil(n_left / block_rows))
-    rb_count = max(1, math.ceil(n_right / block_rows))
+    tasks = work_partitions(left.sparkSession)
+    lb_count = block_count(n_left, block_rows, tasks)
+    rb_count = block_count(n_right, block_rows, tasks)
     extra = [F.col(extra_col).alias(extra_col)] if extra_col else []
     l = left.select(F.col(left_id).alias("id"), F.col(vec_col).alias("features"), *extra)
     r = right.select(F.col(right_id).alias("r_id"), F.col(vec_col).alias("r_features"))
@@ -137,6 +148,9 @@ def top_products(left: DataFrame, right: DataFrame, k: int, left_id: str, right_
                     F.explode(F.sequence(F.lit(0), F.lit(rb_count - 1))).alias("rb"), "*")
     rsel = r.select(F.explode(F.sequence(F.lit(0), F.lit(lb_count - 1))).alias("r_lb"),
                     F.pmod(F.xxhash64("r_id"), F.lit(rb_count)).cast("int").alias("r_rb"), "*")
+    n_tasks = work_partitions(left.sparkSession)
+    lsel = lsel.repartition(n_tasks, "lb", "rb")
+    rsel = rsel.repartition(n_tasks, "r_lb", "r_rb")
     out = (lsel.groupBy("lb", "rb").cogroup(rsel.groupBy("r_lb", "r_rb"))
            .applyInPandas(_block_products(k, extra_col), "l bigint, r bigint, score double"))
     allowed = l.select(F.col("id").alias("l"), (F.lit(k) + (F.col(extra_col) if extra_col else F.lit(0)))
@@ -255,6 +269,9 @@ def approx_nearest_vectors(vectors: DataFrame, k: int = 40, id_col: str = "user_
             F.explode(F.sequence(F.lit(0), F.col("_qb") - 1)).alias("r_qb"),
             F.pmod(F.xxhash64("id"), F.col("_mb")).cast("int").alias("r_mb"),
             F.col("id").alias("r_id"), F.col("unit").alias("r_unit"))
+        n_tasks = work_partitions(spark)
+        left = left.repartition(n_tasks, "cell", "qb", "mb")
+        right = right.repartition(n_tasks, "r_cell", "r_qb", "r_mb")
         found = (left.groupBy("cell", "qb", "mb").cogroup(right.groupBy("r_cell", "r_qb", "r_mb"))
                  .applyInPandas(_block_top(k, exclude_self=True), NEIGHBOUR_SCHEMA))
         out = found if out is None else out.unionByName(found)

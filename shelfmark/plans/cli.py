@@ -13,7 +13,7 @@ import argparse
 
 from shelfmark.plans import jobs, streams
 from shelfmark.session import build_session
-from shelfmark.sinks.versioned import write_version
+from shelfmark.sinks.bucketed import current_versions
 from shelfmark.sources.tables import read_ratings
 from shelfmark.streaming import changes as ST
 
@@ -60,8 +60,8 @@ def main(argv: list[str] | None = None) -> None:
             result = ST.run_hourly_activity(source, paths)
         else:
             ratings_root = paths.table("ratings")
-            if not jobs.committed_versions(spark, ratings_root):
-                write_version(read_ratings(spark, args.data), ratings_root, suffix="initial")
+            if not current_versions(spark, ratings_root):
+                ST.load_bucketed_ratings(read_ratings(spark, args.data), ratings_root)
             result = ST.run_apply_changes(source, ratings_root, paths)
     if hasattr(result, "show"):
         result.show(50, truncate=False)

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.session import scratch_path
-from shelfmark.sinks.versioned import read_current, write_version
+from shelfmark.sinks.bucketed import read_buckets
+from shelfmark.sinks.versioned import read_current
 from shelfmark.sources.tables import read_changes, read_ratings
 from shelfmark.streaming import changes as ST
 
@@ -56,9 +57,9 @@ def stream_apply_rating_changes(spark: SparkSession, data_dir: str) -> DataFrame
     """The ratings table after the whole change stream has been applied."""
     paths = ST.StreamPaths(scratch_path(spark, "stream-apply"))
     ratings_root = paths.table("ratings")
-    write_version(read_ratings(spark, data_dir), ratings_root, suffix="initial")
+    ST.load_bucketed_ratings(read_ratings(spark, data_dir), ratings_root)
     ST.run_apply_changes(change_source(spark, data_dir), ratings_root, paths)
-    return read_current(spark, ratings_root).select("rating_id", "user_id", "book_id", "rate")
+    return read_buckets(spark, ratings_root, ST.RATING_SCHEMA)
 
 
 STREAM_DEDUPE_CHANGES_SQL = "SELECT DISTINCT * FROM rating_changes"

@@ -63,3 +63,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one run of one job."""
     root = checkpoint_root(spark)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def work_partitions(spark: SparkSession) -> int:
+    """Partition count for shuffles whose output is much larger than their input
+    (pair joins, block products): ``spark.sql.shuffle.partitions``, which the user
+    sizes for the cluster. An explicit count is not coalesced by adaptive execution,
+    which would otherwise shrink a small input to one task before it explodes."""
+    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfmark.operators import changes as CH
-from shelfmark.sinks.versioned import committed_versions, read_current, write_version
+from shelfmark.sinks import bucketed as B
+from shelfmark.sinks.versioned import committed_versions, write_version
 
 DEDUPE_DELAY = "1 hour"
 LATE_AFTER = "2 hours"
@@ -123,23 +124,48 @@ def run_hourly_activity(changes: DataFrame, paths: StreamPaths) -> tuple[Streami
     return _run(late), _run(windows)
 
 
-def run_apply_changes(changes: DataFrame, ratings_root: str, paths: StreamPaths) -> StreamingQuery:
-    """Apply each micro-batch of unique changes to the current ratings version and
-    write the result as the next version; rejected changes go to ``quarantine`` (one
-    folder per batch, overwritten on replay). A batch whose ratings version already
-    exists (a replay after a failure) is skipped."""
+RATING_SCHEMA = "rating_id string, user_id bigint, book_id bigint, rate double"
+DEFAULT_BUCKETS = 64
+
+
+def load_bucketed_ratings(ratings: DataFrame, ratings_root: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Store ratings in the bucketed layout the streamed application updates."""
+    rows = ratings.select("rating_id", "user_id", "book_id", "rate").withColumn(
+        B.BUCKET, B.bucket_of(buckets, "user_id", "book_id"))
+    B.write_buckets(rows, rows.select(B.BUCKET), ratings_root, "initial")
+
+
+def run_apply_changes(changes: DataFrame, ratings_root: str, paths: StreamPaths,
+                      buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
+    """Apply each micro-batch of unique changes to the bucketed ratings: only buckets
+    holding a reader-book pair that the batch addresses are read, folded and
+    rewritten. Changes addressed by rating id are located by a narrow scan of the id
+    column against the batch's ids. Rejected changes go to ``quarantine`` (one folder
+    per batch, overwritten on replay); a replayed batch completes or skips its bucket
+    switch (see ``sinks.bucketed``)."""
     quarantine = paths.table("quarantine")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         tag = f"b{batch_id:012d}"
-        if any(v.endswith("-" + tag) for v in committed_versions(spark, ratings_root)):
+        if B.batch_done(spark, ratings_root, tag):
             return
         batch = batch.persist()
-        rejected = CH.rejected_changes(batch).withColumn("batch_id", F.lit(batch_id))
-        rejected.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
-        current = read_current(spark, ratings_root)
-        write_version(CH.apply_changes(current, batch), ratings_root, suffix=tag)
+        CH.rejected_changes(batch).withColumn("batch_id", F.lit(batch_id)).write.mode(
+            "overwrite").parquet(f"{quarantine}/batch={batch_id}")
+        accepted = CH.validate_changes(batch).where(F.col("reason").isNull())
+        ids = (accepted.where(F.col("op").isin("update", "delete") & F.col("rating_id").isNotNull())
+               .select("rating_id").distinct())
+        stored = B.read_buckets(spark, ratings_root, RATING_SCHEMA)
+        by_id = stored.select("rating_id", "user_id", "book_id").join(ids, "rating_id")
+        by_pair = accepted.where((F.col("op") == "insert") | F.col("rating_id").isNull())
+        pairs = by_id.select("user_id", "book_id").unionByName(by_pair.select("user_id", "book_id"))
+        touched = pairs.select(B.bucket_of(buckets, "user_id", "book_id").alias(B.BUCKET)).distinct()
+        touched_set = {row[B.BUCKET] for row in touched.collect()}
+        current = B.read_buckets(spark, ratings_root, RATING_SCHEMA, touched_set)
+        rows = CH.apply_changes(current, batch).withColumn(
+            B.BUCKET, B.bucket_of(buckets, "user_id", "book_id"))
+        B.write_buckets(rows, touched, ratings_root, tag)
         batch.unpersist()
 
     q = (deduplicated(changes).writeStream.foreachBatch(apply)

@@ -104,3 +104,22 @@ def test_matches_sequential_reference(spark, folder):
     expected = sequential_apply(ratings, changes)
     actual = plan.apply_rating_changes(spark, data_dir)
     assert_same_rows(actual, expected, ["rating_id", "user_id", "book_id", "rate"])
+
+
+def test_idempotent_insert_reports_holding_ids(spark):
+    ratings = spark.createDataFrame([("a", 1, 10, 8.0)], RATING_SCHEMA)
+    new = spark.createDataFrame([(1, 1, 10, 8.0), (2, 1, 10, 9.0), (3, 1, 10, 9.0), (4, 2, 20, 0.0),
+                                 (5, 2, 20, 10.5), (6, -1, 20, 5.0)],
+                                "request_id long, user_id long, book_id long, rate double")
+    table, ids = CH.insert_ratings(ratings, new)
+    assert sorted(tuple(r) for r in table.collect()) == [
+        ("a", 1, 10, 8.0), ("n00000000000000000000002", 1, 10, 9.0)]
+    assert dict((r.request_id, r.rating_id) for r in ids.collect()) == {
+        1: "a", 2: "n00000000000000000000002", 3: "n00000000000000000000002"}
+
+
+def test_point_lookups(spark):
+    from shelfmark.operators.ratings import rating_of
+    ratings = spark.createDataFrame([("b", 1, 7, 5.0), ("a", 1, 7, 6.0)], RATING_SCHEMA)
+    assert [r.rating_id for r in rating_of(ratings, 1, 7).collect()] == ["a"]
+    assert rating_of(ratings, -1, 7).count() == 0

@@ -54,3 +54,39 @@ def test_sequential_ids_match_row_number(spark):
     ordered = sorted(set(rows))
     expected = {key: 11 + i for i, key in enumerate(ordered)}
     assert {(r.file_name, r.line_no): r.id for r in got.collect()} == expected
+
+
+def test_bucketed_table_rewrites_only_touched_buckets(spark):
+    from shelfmark.sinks import bucketed as B
+    root = os.path.join(tempfile.mkdtemp(prefix="buckets-"), "t")
+    schema = "k long, v string"
+    rows = spark.createDataFrame([(i, f"a{i}") for i in range(20)], schema).withColumn(
+        B.BUCKET, B.bucket_of(4, "k"))
+    B.write_buckets(rows, rows.select(B.BUCKET), root, "initial")
+    assert B.read_buckets(spark, root, schema).count() == 20
+    first = B.current_versions(spark, root)
+    target = first and sorted(first)[0]
+    # batch 1 empties one bucket and leaves the others alone
+    B.write_buckets(rows.limit(0), spark.createDataFrame([(target,)], f"{B.BUCKET} int"), root, "b1")
+    versions = B.current_versions(spark, root)
+    assert versions[target] == "b1"
+    assert all(versions[b] == "initial" for b in versions if b != target)
+    left = B.read_buckets(spark, root, schema).collect()
+    assert len(left) == 20 - rows.where(F.col(B.BUCKET) == target).count()
+
+
+def test_bucketed_switch_is_completed_on_replay(spark):
+    from shelfmark.sinks import bucketed as B
+    root = os.path.join(tempfile.mkdtemp(prefix="buckets-"), "t")
+    schema = "k long, v string"
+    rows = spark.createDataFrame([(i, "x") for i in range(8)], schema).withColumn(
+        B.BUCKET, B.bucket_of(2, "k"))
+    # rows and touched list written, markers not yet created: a stopped batch
+    base = f"{root}/data/batch=b7"
+    rows.write.partitionBy(B.BUCKET).parquet(base)
+    rows.select(B.BUCKET).distinct().write.parquet(f"{base}/_touched")
+    assert B.current_versions(spark, root) == {}
+    assert B.batch_done(spark, root, "b7")
+    assert set(B.current_versions(spark, root).values()) == {"b7"}
+    assert B.read_buckets(spark, root, schema).count() == 8
+    assert not B.batch_done(spark, root, "b8")
