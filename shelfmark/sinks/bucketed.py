@@ -3,6 +3,7 @@ own, so that a batch of changes rewrites only the buckets it touches.
 
 Layout under ``root``::
 
+    _layout/                                      the number of buckets (fixed at creation)
     data/batch=<tag>/bucket=<b>/part-*.parquet   rows of bucket b as written by batch <tag>
     data/batch=<tag>/_touched/                   the buckets batch <tag> rewrote
     _committed/bucket=<b>/v<time>-<tag>          marker: bucket b now reads batch <tag>
@@ -24,6 +25,23 @@ from pyspark.sql import functions as F
 BUCKET = "_bucket"
 
 
+DEFAULT_ROWS_PER_BUCKET = 4_000_000
+
+
+def save_layout(spark: SparkSession, root: str, buckets: int) -> None:
+    spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.mode(
+        "overwrite").parquet(f"{root}/_layout")
+
+
+def load_layout(spark: SparkSession, root: str) -> int:
+    return spark.read.parquet(f"{root}/_layout").first()["buckets"]
+
+
+def buckets_for(rows: int, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> int:
+    """Bucket count for a table of ``rows`` rows: about ``rows_per_bucket`` per bucket."""
+    return max(1, -(-rows // rows_per_bucket))
+
+
 def bucket_of(buckets: int, *cols: str) -> Column:
     return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int")
 
@@ -93,6 +111,8 @@ def write_buckets(rows: DataFrame, touched: DataFrame, root: str, tag: str) -> N
     (which carry ``_bucket``), as batch ``tag``; rerunning the same tag is safe."""
     spark = rows.sparkSession
     base = f"{root}/data/batch={tag}"
-    rows.write.mode("overwrite").partitionBy(BUCKET).parquet(base)
+    # rebalance: rows of a bucket go to few tasks (few files per bucket), while adaptive
+    # execution still splits a bucket that is too large for one task
+    rows.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(base)
     touched.select(BUCKET).distinct().coalesce(1).write.mode("overwrite").parquet(f"{base}/_touched")
     _commit(spark, root, tag, f"{base}/_touched")

@@ -125,18 +125,23 @@ def run_hourly_activity(changes: DataFrame, paths: StreamPaths) -> tuple[Streami
 
 
 RATING_SCHEMA = "rating_id string, user_id bigint, book_id bigint, rate double"
-DEFAULT_BUCKETS = 64
 
 
-def load_bucketed_ratings(ratings: DataFrame, ratings_root: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Store ratings in the bucketed layout the streamed application updates."""
+def load_bucketed_ratings(ratings: DataFrame, ratings_root: str,
+                          rows_per_bucket: int = B.DEFAULT_ROWS_PER_BUCKET) -> int:
+    """Store ratings in the bucketed layout the streamed application updates; the
+    bucket count follows the table size and is fixed for the table's life."""
+    spark = ratings.sparkSession
+    buckets = B.buckets_for(ratings.count(), rows_per_bucket)
+    B.save_layout(spark, ratings_root, buckets)
     rows = ratings.select("rating_id", "user_id", "book_id", "rate").withColumn(
         B.BUCKET, B.bucket_of(buckets, "user_id", "book_id"))
-    B.write_buckets(rows, rows.select(B.BUCKET), ratings_root, "initial")
+    touched = spark.createDataFrame([(b,) for b in range(buckets)], f"{B.BUCKET} int")
+    B.write_buckets(rows, touched, ratings_root, "initial")
+    return buckets
 
 
-def run_apply_changes(changes: DataFrame, ratings_root: str, paths: StreamPaths,
-                      buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
+def run_apply_changes(changes: DataFrame, ratings_root: str, paths: StreamPaths) -> StreamingQuery:
     """Apply each micro-batch of unique changes to the bucketed ratings: only buckets
     holding a reader-book pair that the batch addresses are read, folded and
     rewritten. Changes addressed by rating id are located by a narrow scan of the id
@@ -144,6 +149,7 @@ def run_apply_changes(changes: DataFrame, ratings_root: str, paths: StreamPaths,
     per batch, overwritten on replay); a replayed batch completes or skips its bucket
     switch (see ``sinks.bucketed``)."""
     quarantine = paths.table("quarantine")
+    buckets = B.load_layout(changes.sparkSession, ratings_root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -161,11 +167,12 @@ def run_apply_changes(changes: DataFrame, ratings_root: str, paths: StreamPaths,
         by_pair = accepted.where((F.col("op") == "insert") | F.col("rating_id").isNull())
         pairs = by_id.select("user_id", "book_id").unionByName(by_pair.select("user_id", "book_id"))
         touched = pairs.select(B.bucket_of(buckets, "user_id", "book_id").alias(B.BUCKET)).distinct()
-        touched_set = {row[B.BUCKET] for row in touched.collect()}
-        current = B.read_buckets(spark, ratings_root, RATING_SCHEMA, touched_set)
+        touched_set = sorted(row[B.BUCKET] for row in touched.collect())
+        current = B.read_buckets(spark, ratings_root, RATING_SCHEMA, set(touched_set))
         rows = CH.apply_changes(current, batch).withColumn(
             B.BUCKET, B.bucket_of(buckets, "user_id", "book_id"))
-        B.write_buckets(rows, touched, ratings_root, tag)
+        touched_df = spark.createDataFrame([(b,) for b in touched_set], f"{B.BUCKET} int")
+        B.write_buckets(rows, touched_df, ratings_root, tag)
         batch.unpersist()
 
     q = (deduplicated(changes).writeStream.foreachBatch(apply)

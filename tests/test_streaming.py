@@ -39,3 +39,15 @@ def test_hourly_windows_are_emitted_by_the_stream(spark, small_dir):
     late = spark.read.parquet(paths.table("late"))
     assert closed.count() > 0
     assert late.where("received_at <= changed_at + INTERVAL 2 HOURS").count() == 0
+
+
+def test_streamed_application_over_many_buckets(spark, small_dir):
+    paths = ST.StreamPaths(scratch_path(spark, "buckets"))
+    root = paths.table("ratings")
+    from shelfmark.sinks.bucketed import read_buckets
+    from shelfmark.sources.tables import read_ratings
+    assert ST.load_bucketed_ratings(read_ratings(spark, small_dir), root, rows_per_bucket=100) == 30
+    ST.run_apply_changes(streams.change_source(spark, small_dir), root, paths)
+    cols = ["rating_id", "user_id", "book_id", "rate"]
+    assert_same_rows(read_buckets(spark, root, ST.RATING_SCHEMA),
+                     apply_rating_changes(spark, small_dir), cols)
