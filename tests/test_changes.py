@@ -1,4 +1,4 @@
-"""Rating change application against a one-change-at-a-time reference."""
+"""Rating change application against a one-change-at-a-time version."""
 
 from __future__ import annotations
 
@@ -94,7 +94,7 @@ def test_micro_sequence(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_matches_sequential_reference(spark, folder):
+def test_matches_sequential_application(spark, folder):
     import os
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     ratings = [tuple(r.values()) for r in pq.read_table(

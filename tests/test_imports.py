@@ -1,5 +1,5 @@
 """Importers on hand-written lines, and the rating import against a line-by-line
-reference over whole stored files."""
+version over whole stored files."""
 
 from __future__ import annotations
 
@@ -110,7 +110,7 @@ def test_subject_answers(spark):
     assert enriched == [("0000000001", "0000000001^T &amp; U^A^In library,A, B")]
 
 
-def _reference_rating_import(data_dir):
+def _line_by_line_rating_import(data_dir):
     """Line-by-line import of the rating file, written out plainly for comparison."""
     catalog = pq.read_table(os.path.join(data_dir, "book_catalog.parquet"),
                             columns=["book_id", "isbn"]).to_pylist()
@@ -140,10 +140,10 @@ def _reference_rating_import(data_dir):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_rating_import_matches_reference(spark, folder):
+def test_rating_import_matches_line_by_line_version(spark, folder):
     from shelfmark.plans.imports import _ratings
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
-    expected_rows, expected_bad = _reference_rating_import(data_dir)
+    expected_rows, expected_bad = _line_by_line_rating_import(data_dir)
     result = _ratings(spark, data_dir)
     rows = sorted((r.file_name, r.line_no, r.user_id, r.book_id, r.rate) for r in result.rows.collect())
     assert rows == expected_rows
