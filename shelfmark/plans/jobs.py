@@ -25,7 +25,8 @@ from shelfmark.plans.recommendations import (
 from shelfmark.plans.similarity import refresh_may_also_like
 from shelfmark.plans.subjects import refresh_catalog, refresh_similar_books
 from shelfmark.sinks.params import load_parameters, save_parameters
-from shelfmark.sinks.versioned import committed_versions, read_current, update_fields, write_version
+from shelfmark.sinks.versioned import (
+    append_version, committed_versions, read_current, update_fields, write_version)
 from shelfmark.sources import lookups as L
 from shelfmark.sources.tables import read_table
 
@@ -42,6 +43,16 @@ def _publish(df: DataFrame, out_root: str, name: str, suffix: str | None = None)
     return write_version(df, f"{out_root}/{name}", suffix=suffix)
 
 
+def _append(current: DataFrame, rows: DataFrame, data_dir: str, out_root: str, name: str,
+            suffix: str) -> str:
+    """Append rows to a versioned output table; the first time, the stored table becomes
+    the table's first version so later appends only add folders."""
+    root = f"{out_root}/{name}"
+    if not committed_versions(current.sparkSession, root):
+        write_version(current, root, suffix="base")
+    return append_version(rows.select(*current.columns), root, suffix=suffix)
+
+
 def refresh_global_ratings_job(spark, data_dir, out_root) -> str:
     catalog = current_table(spark, data_dir, out_root, "book_catalog")
     ratings = current_table(spark, data_dir, out_root, "book_ratings")
@@ -171,7 +182,7 @@ def full_import_job(spark, data_dir, out_root) -> DataFrame:
             F.array().cast("array<bigint>").alias("may_also_like"),
             F.lit(0).alias("number_of_rates"), F.lit(None).cast("double").alias("global_rate"),
             F.lit(None).cast("string").alias("description"))
-        _publish(catalog.unionByName(new), out_root, "book_catalog", suffix=run)
+        _append(catalog, new, data_dir, out_root, "book_catalog", run)
         catalog = current_table(spark, data_dir, out_root, "book_catalog")
     if not done("book_ratings"):
         ratings = current_table(spark, data_dir, out_root, "book_ratings")
@@ -179,11 +190,10 @@ def full_import_job(spark, data_dir, out_root) -> DataFrame:
         result.rejects.write.mode("overwrite").parquet(f"{out_root}/quarantine/ratings/run={run}")
         fresh = result.rows.select("rating_id", "user_id", "book_id", "rate").join(
             ratings.select("rating_id"), "rating_id", "left_anti")
-        _publish(ratings.unionByName(fresh), out_root, "book_ratings", suffix=run)
+        _append(ratings, fresh, data_dir, out_root, "book_ratings", run)
     if not done("readers"):
         readers = current_table(spark, data_dir, out_root, "readers")
         result = IM.I.import_users(read_table(spark, data_dir, "user_lines"))
         result.rejects.write.mode("overwrite").parquet(f"{out_root}/quarantine/users/run={run}")
-        _publish(readers.unionByName(result.rows.select(*readers.columns)), out_root, "readers",
-                 suffix=run)
+        _append(readers, result.rows.select(*readers.columns), data_dir, out_root, "readers", run)
     return IM.full_import(spark, data_dir)

@@ -90,3 +90,25 @@ def test_bucketed_switch_is_completed_on_replay(spark):
     assert set(B.current_versions(spark, root).values()) == {"b7"}
     assert B.read_buckets(spark, root, schema).count() == 8
     assert not B.batch_done(spark, root, "b8")
+
+
+def test_append_adds_a_folder_without_copying(spark):
+    from shelfmark.sinks.versioned import append_version, version_folders
+    root = os.path.join(tempfile.mkdtemp(prefix="append-"), "t")
+    first = write_version(spark.range(3), root)
+    second = append_version(spark.range(10, 12), root)
+    assert version_folders(spark, root, second) == [first, second]
+    assert sorted(r.id for r in read_current(spark, root).collect()) == [0, 1, 2, 10, 11]
+
+
+def test_full_import_job_is_restartable(spark, small_dir):
+    from shelfmark.plans.jobs import current_table, full_import_job
+    out = tempfile.mkdtemp(prefix="import-")
+    counts = {r.table_name: r.written for r in full_import_job(spark, small_dir, out).collect()}
+    ratings = current_table(spark, small_dir, out, "book_ratings").count()
+    books = current_table(spark, small_dir, out, "book_catalog").count()
+    full_import_job(spark, small_dir, out)
+    assert current_table(spark, small_dir, out, "book_ratings").count() == ratings
+    assert current_table(spark, small_dir, out, "book_catalog").count() == books
+    stored = spark.read.parquet(f"{small_dir}/book_ratings.parquet").count()
+    assert ratings == stored + counts["ratings"]
