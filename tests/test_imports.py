@@ -148,3 +148,12 @@ def test_rating_import_matches_line_by_line_version(spark, folder):
     rows = sorted((r.file_name, r.line_no, r.user_id, r.book_id, r.rate) for r in result.rows.collect())
     assert rows == expected_rows
     assert sorted((r.file_name, r.line_no) for r in result.rejects.collect()) == expected_bad
+
+
+def test_split_lines_modes(spark):
+    lines = _lines(spark, ['"a";"b";"c"', '"a";"b"', '"x";"y";"z";'])
+    rows, rejects = I.split_lines(lines, I.QUOTED_DELIMITER, ["p", "q", "r"])
+    assert sorted((r.line_no, r.p, r.r) for r in rows.collect()) == [(1, "a", "c"), (3, "x", "z")]
+    assert [(r.line_no, r.reason) for r in rejects.collect()] == [(2, "field_count")]
+    with pytest.raises(ValueError):
+        I.split_lines(lines, I.QUOTED_DELIMITER, ["p", "q", "r"], mode="fail")
