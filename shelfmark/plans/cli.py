@@ -28,27 +28,41 @@ BATCH_JOBS = {
     "enrich-subjects": jobs.enrich_subjects_job,
     "apply-changes": jobs.apply_changes_job,
     "full-import": jobs.full_import_job,
+    "upsert-readers": jobs.upsert_readers_job,
     "evaluate-hybrid": jobs.evaluate_hybrid_job,
 }
+IMPORT_JOBS = {
+    "import-books": jobs.import_books_job,
+    "import-ratings": jobs.import_ratings_job,
+    "import-users": jobs.import_users_job,
+}
 STREAM_JOBS = ["stream-dedupe", "stream-totals", "stream-hourly", "stream-apply"]
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="shelfmark")
-    parser.add_argument("job", choices=[*BATCH_JOBS, "update-personal-recommendations",
-                                        "tune-grid", *STREAM_JOBS])
+    parser.add_argument("job", choices=[*BATCH_JOBS, *IMPORT_JOBS,
+                                        "update-personal-recommendations", "tune-grid",
+                                        "tune-random", *STREAM_JOBS])
     parser.add_argument("--data", required=True, help="folder of stored tables")
     parser.add_argument("--out", required=True, help="root of output tables and checkpoints")
     parser.add_argument("--params", help="parameter file of the factorisation")
     parser.add_argument("--master", help="Spark master when not given by spark-submit")
+    parser.add_argument("--mode", choices=["reject", "fail"], default="reject",
+                        help="imports: quarantine bad lines, or fail before writing")
     args = parser.parse_args(argv)
     spark = build_session(f"shelfmark-{args.job}", master=args.master)
+    params = args.params or f"{args.out}/als_params"
     if args.job in BATCH_JOBS:
         result = BATCH_JOBS[args.job](spark, args.data, args.out)
+    elif args.job in IMPORT_JOBS:
+        result = IMPORT_JOBS[args.job](spark, args.data, args.out, args.mode)
+    elif args.job == "tune-random":
+        result = jobs.tune_random_job(spark, args.data, args.out, params)
     elif args.job == "update-personal-recommendations":
         result = jobs.update_personal_recommendations_job(spark, args.data, args.out, args.params)
     elif args.job == "tune-grid":
-        result = jobs.tune_grid_job(spark, args.data, args.out, args.params or f"{args.out}/als_params")
+        result = jobs.tune_grid_job(spark, args.data, args.out, params)
     else:
         source = streams.change_source(spark, args.data)
         paths = ST.StreamPaths(f"{args.out}/{args.job}")

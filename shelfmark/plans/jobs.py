@@ -21,7 +21,7 @@ from shelfmark.plans.changes import increment_counts
 from shelfmark.plans.hybrid import evaluate_runs
 from shelfmark.plans.ratings import refresh_global_ratings
 from shelfmark.plans.recommendations import (
-    grid_search, refresh_personal_recommendations, split_ratings_per_user)
+    grid_search, random_search, refresh_personal_recommendations, split_ratings_per_user)
 from shelfmark.plans.similarity import refresh_may_also_like
 from shelfmark.plans.subjects import refresh_catalog, refresh_similar_books
 from shelfmark.sinks.params import load_parameters, save_parameters
@@ -139,6 +139,63 @@ def tune_grid_job(spark, data_dir, out_root, params_path: str) -> DataFrame:
     return result
 
 
+def tune_random_job(spark, data_dir, out_root, params_path: str) -> DataFrame:
+    """Random search from the current parameters; saves the best as the parameter file."""
+    start = load_parameters(spark, params_path)
+    result = random_search(split_ratings_per_user(spark, data_dir), start)
+    best = result.where("accepted").orderBy(F.col("step").desc()).first()
+    save_parameters(spark, params_path, AlsParams(best["rank"], start.iterations, best["reg"]))
+    return result
+
+
+def _new_books(rows: DataFrame) -> DataFrame:
+    return rows.select(
+        *IM.BOOK_COLUMNS, F.array().cast("array<bigint>").alias("similar_books"),
+        F.array().cast("array<bigint>").alias("may_also_like"),
+        F.lit(0).alias("number_of_rates"), F.lit(None).cast("double").alias("global_rate"),
+        F.lit(None).cast("string").alias("description"))
+
+
+def import_books_job(spark, data_dir, out_root, mode: str = "reject") -> str:
+    """Append the kept books of the book file to the catalogue (ids after the largest
+    stored id). In fail mode a bad line raises before anything is written."""
+    catalog = current_table(spark, data_dir, out_root, "book_catalog")
+    last = catalog.agg(F.max("book_id")).first()[0] or 0
+    books = IM.I.import_books(read_table(spark, data_dir, "book_lines"),
+                              read_table(spark, data_dir, "isbn_allowlist"), first_id=last + 1,
+                              mode=mode)
+    books.rejects.write.mode("overwrite").parquet(f"{out_root}/quarantine/books")
+    return _append(catalog, _new_books(books.rows), data_dir, out_root, "book_catalog",
+                   "import-books")
+
+
+def import_ratings_job(spark, data_dir, out_root, mode: str = "reject") -> str:
+    """Append the rating file's rows whose isbn is in the catalogue; rows already
+    appended by an earlier run (same file and line) are not appended again."""
+    catalog = current_table(spark, data_dir, out_root, "book_catalog")
+    ratings = current_table(spark, data_dir, out_root, "book_ratings")
+    result = IM.I.import_ratings(read_table(spark, data_dir, "rating_lines"), catalog, mode=mode)
+    result.rejects.write.mode("overwrite").parquet(f"{out_root}/quarantine/ratings")
+    fresh = result.rows.select("rating_id", "user_id", "book_id", "rate").join(
+        ratings.select("rating_id"), "rating_id", "left_anti")
+    return _append(ratings, fresh, data_dir, out_root, "book_ratings", "import-ratings")
+
+
+def import_users_job(spark, data_dir, out_root, mode: str = "reject") -> str:
+    """Append the reader file's good lines to the readers table."""
+    readers = current_table(spark, data_dir, out_root, "readers")
+    result = IM.I.import_users(read_table(spark, data_dir, "user_lines"), mode=mode)
+    result.rejects.write.mode("overwrite").parquet(f"{out_root}/quarantine/users")
+    return _append(readers, result.rows, data_dir, out_root, "readers", "import-users")
+
+
+def upsert_readers_job(spark, data_dir, out_root) -> str:
+    """Merge the imported readers into the readers table by user id (new version)."""
+    readers = current_table(spark, data_dir, out_root, "readers")
+    imported = IM.I.import_users(read_table(spark, data_dir, "user_lines")).rows
+    return _publish(IM.I.upsert_readers(readers, imported), out_root, "readers")
+
+
 def evaluate_hybrid_job(spark, data_dir, out_root) -> DataFrame:
     """The scheduled evaluation; prints the mean RMSE and MAE per measure."""
     ratings = current_table(spark, data_dir, out_root, "book_ratings")
@@ -177,12 +234,7 @@ def full_import_job(spark, data_dir, out_root) -> DataFrame:
         books = IM.I.import_books(read_table(spark, data_dir, "book_lines"),
                                   read_table(spark, data_dir, "isbn_allowlist"), first_id=last + 1)
         books.rejects.write.mode("overwrite").parquet(f"{out_root}/quarantine/books/run={run}")
-        new = books.rows.select(
-            *IM.BOOK_COLUMNS, F.array().cast("array<bigint>").alias("similar_books"),
-            F.array().cast("array<bigint>").alias("may_also_like"),
-            F.lit(0).alias("number_of_rates"), F.lit(None).cast("double").alias("global_rate"),
-            F.lit(None).cast("string").alias("description"))
-        _append(catalog, new, data_dir, out_root, "book_catalog", run)
+        _append(catalog, _new_books(books.rows), data_dir, out_root, "book_catalog", run)
         catalog = current_table(spark, data_dir, out_root, "book_catalog")
     if not done("book_ratings"):
         ratings = current_table(spark, data_dir, out_root, "book_ratings")

@@ -4,7 +4,6 @@ table. Every run works in a fresh folder under the session's checkpoint root."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfmark.session import scratch_path
 from shelfmark.sinks.bucketed import read_buckets

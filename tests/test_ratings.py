@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pytest
 
 from shelfmark.functions.columns import round_half_up
 from shelfmark.operators import ratings as R
