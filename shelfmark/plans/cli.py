@@ -48,6 +48,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", required=True, help="root of output tables and checkpoints")
     parser.add_argument("--params", help="parameter file of the factorisation")
     parser.add_argument("--master", help="Spark master when not given by spark-submit")
+    parser.add_argument("--every", help="streaming jobs: trigger interval such as '1 minute' "
+                        "(default: consume what is available, then stop)")
     parser.add_argument("--mode", choices=["reject", "fail"], default="reject",
                         help="imports: quarantine bad lines, or fail before writing")
     args = parser.parse_args(argv)
@@ -67,16 +69,16 @@ def main(argv: list[str] | None = None) -> None:
         source = streams.change_source(spark, args.data)
         paths = ST.StreamPaths(f"{args.out}/{args.job}")
         if args.job == "stream-dedupe":
-            result = ST.run_dedupe(source, paths)
+            result = ST.run_dedupe(source, paths, args.every)
         elif args.job == "stream-totals":
-            result = ST.run_book_totals(source, paths)
+            result = ST.run_book_totals(source, paths, args.every)
         elif args.job == "stream-hourly":
-            result = ST.run_hourly_activity(source, paths)
+            result = ST.run_hourly_activity(source, paths, args.every)
         else:
             ratings_root = paths.table("ratings")
             if not current_versions(spark, ratings_root):
                 ST.load_bucketed_ratings(read_ratings(spark, args.data), ratings_root)
-            result = ST.run_apply_changes(source, ratings_root, paths)
+            result = ST.run_apply_changes(source, ratings_root, paths, args.every)
     if hasattr(result, "show"):
         result.show(50, truncate=False)
     else:

@@ -55,6 +55,12 @@ def deduplicated(changes: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
             .dropDuplicates(["change_id", "received_at"]))
 
 
+def _trigger(writer, every: str | None):
+    """Run until the available input is consumed (default), or every ``every`` (e.g.
+    "1 minute") until stopped."""
+    return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+
+
 def _run(query: StreamingQuery) -> StreamingQuery:
     query.awaitTermination()
     if query.exception() is not None:
@@ -62,16 +68,15 @@ def _run(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def run_dedupe(changes: DataFrame, paths: StreamPaths) -> StreamingQuery:
+def run_dedupe(changes: DataFrame, paths: StreamPaths, every: str | None = None) -> StreamingQuery:
     """Append every new change once to the ``changes`` table (exactly-once file sink)."""
-    q = (deduplicated(changes).writeStream.format("parquet")
-         .option("checkpointLocation", paths.checkpoint)
-         .option("path", paths.table("changes"))
-         .outputMode("append").trigger(availableNow=True).start())
+    q = _trigger(deduplicated(changes).writeStream.format("parquet")
+                 .option("checkpointLocation", paths.checkpoint)
+                 .option("path", paths.table("changes")).outputMode("append"), every).start()
     return _run(q)
 
 
-def run_book_totals(changes: DataFrame, paths: StreamPaths) -> StreamingQuery:
+def run_book_totals(changes: DataFrame, paths: StreamPaths, every: str | None = None) -> StreamingQuery:
     """Running per-book totals of accepted inserts. The aggregation state holds the
     totals; after every micro-batch the complete totals become a new version of the
     ``totals`` table (a replayed batch finds its version and is skipped)."""
@@ -88,8 +93,8 @@ def run_book_totals(changes: DataFrame, paths: StreamPaths) -> StreamingQuery:
                            (F.col("rate_sum") / F.col("inserts")).alias("mean_rate"))
         write_version(out, root, suffix=f"b{batch_id:012d}")
 
-    q = (totals.writeStream.outputMode("complete").foreachBatch(write)
-         .option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start())
+    q = _trigger(totals.writeStream.outputMode("complete").foreachBatch(write)
+                 .option("checkpointLocation", paths.checkpoint), every).start()
     return _run(q)
 
 
@@ -104,23 +109,22 @@ def hourly_counts(rows: DataFrame) -> DataFrame:
         F.col("w.start").alias("window_start"), "op", "changes", "mean_rate")
 
 
-def run_hourly_activity(changes: DataFrame, paths: StreamPaths) -> tuple[StreamingQuery, StreamingQuery]:
+def run_hourly_activity(changes: DataFrame, paths: StreamPaths,
+                        every: str | None = None) -> tuple[StreamingQuery, StreamingQuery]:
     """Two queries, each with a single watermark. Late changes (received more than two
     hours after they happened) are deduplicated under the ``received_at`` watermark and
     appended to the ``late`` table. The others are deduplicated and counted per
     event-time hour and op under a two-hour watermark on ``changed_at`` in append mode,
     so a window is written once, when it can no longer change. Because the log arrives
     in ``received_at`` order, no non-late change is ever behind that watermark."""
-    late = (deduplicated(changes.where(is_late())).writeStream.format("parquet")
-            .option("checkpointLocation", paths.checkpoint + "-late")
-            .option("path", paths.table("late")).outputMode("append")
-            .trigger(availableNow=True).start())
+    late = _trigger(deduplicated(changes.where(is_late())).writeStream.format("parquet")
+                    .option("checkpointLocation", paths.checkpoint + "-late")
+                    .option("path", paths.table("late")).outputMode("append"), every).start()
     on_time = (changes.where(~is_late()).withWatermark("changed_at", LATE_AFTER)
                .dropDuplicates(["change_id", "changed_at"]))
-    windows = (hourly_counts(on_time).writeStream.format("parquet")
-               .option("checkpointLocation", paths.checkpoint + "-windows")
-               .option("path", paths.table("windows")).outputMode("append")
-               .trigger(availableNow=True).start())
+    windows = _trigger(hourly_counts(on_time).writeStream.format("parquet")
+                       .option("checkpointLocation", paths.checkpoint + "-windows")
+                       .option("path", paths.table("windows")).outputMode("append"), every).start()
     return _run(late), _run(windows)
 
 
@@ -141,7 +145,8 @@ def load_bucketed_ratings(ratings: DataFrame, ratings_root: str,
     return buckets
 
 
-def run_apply_changes(changes: DataFrame, ratings_root: str, paths: StreamPaths) -> StreamingQuery:
+def run_apply_changes(changes: DataFrame, ratings_root: str, paths: StreamPaths,
+                      every: str | None = None) -> StreamingQuery:
     """Apply each micro-batch of unique changes to the bucketed ratings: only buckets
     holding a reader-book pair that the batch addresses are read, folded and
     rewritten. Changes addressed by rating id are located by a narrow scan of the id
@@ -175,6 +180,6 @@ def run_apply_changes(changes: DataFrame, ratings_root: str, paths: StreamPaths)
         B.write_buckets(rows, touched_df, ratings_root, tag)
         batch.unpersist()
 
-    q = (deduplicated(changes).writeStream.foreachBatch(apply)
-         .option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start())
+    q = _trigger(deduplicated(changes).writeStream.foreachBatch(apply)
+                 .option("checkpointLocation", paths.checkpoint), every).start()
     return _run(q)
