@@ -123,3 +123,21 @@ def test_point_lookups(spark):
     ratings = spark.createDataFrame([("b", 1, 7, 5.0), ("a", 1, 7, 6.0)], RATING_SCHEMA)
     assert [r.rating_id for r in rating_of(ratings, 1, 7).collect()] == ["a"]
     assert rating_of(ratings, -1, 7).count() == 0
+
+
+def test_changes_on_the_rating_fixture(spark):
+    from tests.test_similarity import RATINGS
+    ratings = [(f"r{i}", u, b, r) for i, (u, b, r) in enumerate(RATINGS[:-1])]
+    base = spark.createDataFrame(ratings, RATING_SCHEMA)
+
+    def after(*changes):
+        rows = [(i + 1, op, rid, u, b, r, _ts(i), _ts(i)) for i, (op, rid, u, b, r) in enumerate(changes)]
+        return CH.apply_changes(base, spark.createDataFrame(rows, CHANGE_SCHEMA)).count()
+
+    n = len(ratings)
+    assert after(("insert", None, 1, 10, 8.0)) == n
+    assert after(("insert", None, 1, 10, 9.0)) == n + 1
+    assert after(("insert", None, 1, 10, 0.0), ("insert", None, 1, 10, -1.0),
+                 ("insert", None, 1, 10, 10.5)) == n
+    assert after(("delete", None, 4, 40, None)) == n - 1
+    assert after(("update", "no-such-id", None, None, 5.0)) == n
