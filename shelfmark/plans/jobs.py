@@ -27,6 +27,7 @@ from shelfmark.plans.subjects import refresh_catalog, refresh_similar_books
 from shelfmark.sinks.params import load_parameters, save_parameters
 from shelfmark.sinks.versioned import (
     append_version, committed_versions, read_current, update_fields, write_version)
+from shelfmark.sources import imports as I
 from shelfmark.sources import lookups as L
 from shelfmark.sources.tables import read_table
 
@@ -161,7 +162,7 @@ def import_books_job(spark, data_dir, out_root, mode: str = "reject") -> str:
     stored id). In fail mode a bad line raises before anything is written."""
     catalog = current_table(spark, data_dir, out_root, "book_catalog")
     last = catalog.agg(F.max("book_id")).first()[0] or 0
-    books = IM.I.import_books(read_table(spark, data_dir, "book_lines"),
+    books = I.import_books(read_table(spark, data_dir, "book_lines"),
                               read_table(spark, data_dir, "isbn_allowlist"), first_id=last + 1,
                               mode=mode)
     books.rejects.write.mode("overwrite").parquet(f"{out_root}/quarantine/books")
@@ -174,7 +175,7 @@ def import_ratings_job(spark, data_dir, out_root, mode: str = "reject") -> str:
     appended by an earlier run (same file and line) are not appended again."""
     catalog = current_table(spark, data_dir, out_root, "book_catalog")
     ratings = current_table(spark, data_dir, out_root, "book_ratings")
-    result = IM.I.import_ratings(read_table(spark, data_dir, "rating_lines"), catalog, mode=mode)
+    result = I.import_ratings(read_table(spark, data_dir, "rating_lines"), catalog, mode=mode)
     result.rejects.write.mode("overwrite").parquet(f"{out_root}/quarantine/ratings")
     fresh = result.rows.select("rating_id", "user_id", "book_id", "rate").join(
         ratings.select("rating_id"), "rating_id", "left_anti")
@@ -184,7 +185,7 @@ def import_ratings_job(spark, data_dir, out_root, mode: str = "reject") -> str:
 def import_users_job(spark, data_dir, out_root, mode: str = "reject") -> str:
     """Append the reader file's good lines to the readers table."""
     readers = current_table(spark, data_dir, out_root, "readers")
-    result = IM.I.import_users(read_table(spark, data_dir, "user_lines"), mode=mode)
+    result = I.import_users(read_table(spark, data_dir, "user_lines"), mode=mode)
     result.rejects.write.mode("overwrite").parquet(f"{out_root}/quarantine/users")
     return _append(readers, result.rows, data_dir, out_root, "readers", "import-users")
 
@@ -192,8 +193,8 @@ def import_users_job(spark, data_dir, out_root, mode: str = "reject") -> str:
 def upsert_readers_job(spark, data_dir, out_root) -> str:
     """Merge the imported readers into the readers table by user id (new version)."""
     readers = current_table(spark, data_dir, out_root, "readers")
-    imported = IM.I.import_users(read_table(spark, data_dir, "user_lines")).rows
-    return _publish(IM.I.upsert_readers(readers, imported), out_root, "readers")
+    imported = I.import_users(read_table(spark, data_dir, "user_lines")).rows
+    return _publish(I.upsert_readers(readers, imported), out_root, "readers")
 
 
 def evaluate_hybrid_job(spark, data_dir, out_root) -> DataFrame:
@@ -231,21 +232,21 @@ def full_import_job(spark, data_dir, out_root) -> DataFrame:
     catalog = current_table(spark, data_dir, out_root, "book_catalog")
     if not done("book_catalog"):
         last = catalog.agg(F.max("book_id")).first()[0] or 0
-        books = IM.I.import_books(read_table(spark, data_dir, "book_lines"),
+        books = I.import_books(read_table(spark, data_dir, "book_lines"),
                                   read_table(spark, data_dir, "isbn_allowlist"), first_id=last + 1)
         books.rejects.write.mode("overwrite").parquet(f"{out_root}/quarantine/books/run={run}")
         _append(catalog, _new_books(books.rows), data_dir, out_root, "book_catalog", run)
         catalog = current_table(spark, data_dir, out_root, "book_catalog")
     if not done("book_ratings"):
         ratings = current_table(spark, data_dir, out_root, "book_ratings")
-        result = IM.I.import_ratings(read_table(spark, data_dir, "rating_lines"), catalog)
+        result = I.import_ratings(read_table(spark, data_dir, "rating_lines"), catalog)
         result.rejects.write.mode("overwrite").parquet(f"{out_root}/quarantine/ratings/run={run}")
         fresh = result.rows.select("rating_id", "user_id", "book_id", "rate").join(
             ratings.select("rating_id"), "rating_id", "left_anti")
         _append(ratings, fresh, data_dir, out_root, "book_ratings", run)
     if not done("readers"):
         readers = current_table(spark, data_dir, out_root, "readers")
-        result = IM.I.import_users(read_table(spark, data_dir, "user_lines"))
+        result = I.import_users(read_table(spark, data_dir, "user_lines"))
         result.rejects.write.mode("overwrite").parquet(f"{out_root}/quarantine/users/run={run}")
         _append(readers, result.rows.select(*readers.columns), data_dir, out_root, "readers", run)
     return IM.full_import(spark, data_dir)
