@@ -9,6 +9,7 @@ table has a version there, it is read from the input folder of stored tables.
 from __future__ import annotations
 
 import hashlib
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,8 @@ from shelfmark.plans.similarity import refresh_may_also_like
 from shelfmark.plans.subjects import refresh_catalog, refresh_similar_books
 from shelfmark.sinks.params import load_parameters, save_parameters
 from shelfmark.sinks.versioned import (
-    append_version, committed_versions, read_current, update_fields, write_version)
+    append_version, committed_versions, quarantine_rows, read_current, update_fields,
+    write_version)
 from shelfmark.sources import imports as I
 from shelfmark.sources import lookups as L
 from shelfmark.sources.tables import read_table
@@ -40,6 +42,10 @@ def current_table(spark: SparkSession, data_dir: str, out_root: str, name: str)
     return read_table(spark, data_dir, name)
 
 
+def _stamp() -> str:
+    return time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+
+
 def _publish(df: DataFrame, out_root: str, name: str, suffix: str | None = None) -> str:
     return write_version(df, f"{out_root}/{name}", suffix=suffix)
 
@@ -110,7 +116,7 @@ def apply_changes_job(spark, data_dir, out_root) -> str:
     """Apply the change log to the ratings; quarantine rejected changes."""
     ratings = current_table(spark, data_dir, out_root, "book_ratings")
     changes = current_table(spark, data_dir, out_root, "rating_changes")
-    CH.rejected_changes(changes).write.mode("overwrite").parquet(f"{out_root}/quarantine/changes")
+    quarantine_rows(CH.rejected_changes(changes), f"{out_root}/quarantine/changes", _stamp())
     return _publish(CH.apply_changes(ratings, changes), out_root, "book_ratings")
 
 
@@ -165,7 +171,7 @@ def import_books_job(spark, data_dir, out_root, mode: str = "reject") -> str:
     books = I.import_books(read_table(spark, data_dir, "book_lines"),
                               read_table(spark, data_dir, "isbn_allowlist"), first_id=last + 1,
                               mode=mode)
-    books.rejects.write.mode("overwrite").parquet(f"{out_root}/quarantine/books")
+    quarantine_rows(books.rejects, f"{out_root}/quarantine/books", _stamp())
     return _append(catalog, _new_books(books.rows), data_dir, out_root, "book_catalog",
                    "import-books")
 
@@ -176,7 +182,7 @@ def import_ratings_job(spark, data_dir, out_root, mode: str = "reject") -> str:
     catalog = current_table(spark, data_dir, out_root, "book_catalog")
     ratings = current_table(spark, data_dir, out_root, "book_ratings")
     result = I.import_ratings(read_table(spark, data_dir, "rating_lines"), catalog, mode=mode)
-    result.rejects.write.mode("overwrite").parquet(f"{out_root}/quarantine/ratings")
+    quarantine_rows(result.rejects, f"{out_root}/quarantine/ratings", _stamp())
     fresh = result.rows.select("rating_id", "user_id", "book_id", "rate").join(
         ratings.select("rating_id"), "rating_id", "left_anti")
     return _append(ratings, fresh, data_dir, out_root, "book_ratings", "import-ratings")
@@ -186,7 +192,7 @@ def import_users_job(spark, data_dir, out_root, mode: str = "reject") -> str:
     """Append the reader file's good lines to the readers table."""
     readers = current_table(spark, data_dir, out_root, "readers")
     result = I.import_users(read_table(spark, data_dir, "user_lines"), mode=mode)
-    result.rejects.write.mode("overwrite").parquet(f"{out_root}/quarantine/users")
+    quarantine_rows(result.rejects, f"{out_root}/quarantine/users", _stamp())
     return _append(readers, result.rows, data_dir, out_root, "readers", "import-users")
 
 
@@ -222,7 +228,7 @@ def full_import_job(spark, data_dir, out_root) -> DataFrame:
 
     Each table switch carries the run id of the input, so a rerun after a stop skips
     the tables already switched and never appends the same lines twice. Bad lines go
-    to ``quarantine/<table>/run=<id>``. Returns the written / rejected / skipped
+    to ``quarantine/<table>`` tagged with the run id. Returns the written / rejected / skipped
     counts."""
     run = "import-" + _run_id(spark, data_dir, ["book_lines", "rating_lines", "user_lines"])
 
@@ -234,19 +240,19 @@ def full_import_job(spark, data_dir, out_root) -> DataFrame:
         last = catalog.agg(F.max("book_id")).first()[0] or 0
         books = I.import_books(read_table(spark, data_dir, "book_lines"),
                                   read_table(spark, data_dir, "isbn_allowlist"), first_id=last + 1)
-        books.rejects.write.mode("overwrite").parquet(f"{out_root}/quarantine/books/run={run}")
+        quarantine_rows(books.rejects, f"{out_root}/quarantine/books", run)
         _append(catalog, _new_books(books.rows), data_dir, out_root, "book_catalog", run)
         catalog = current_table(spark, data_dir, out_root, "book_catalog")
     if not done("book_ratings"):
         ratings = current_table(spark, data_dir, out_root, "book_ratings")
         result = I.import_ratings(read_table(spark, data_dir, "rating_lines"), catalog)
-        result.rejects.write.mode("overwrite").parquet(f"{out_root}/quarantine/ratings/run={run}")
+        quarantine_rows(result.rejects, f"{out_root}/quarantine/ratings", run)
         fresh = result.rows.select("rating_id", "user_id", "book_id", "rate").join(
             ratings.select("rating_id"), "rating_id", "left_anti")
         _append(ratings, fresh, data_dir, out_root, "book_ratings", run)
     if not done("readers"):
         readers = current_table(spark, data_dir, out_root, "readers")
         result = I.import_users(read_table(spark, data_dir, "user_lines"))
-        result.rejects.write.mode("overwrite").parquet(f"{out_root}/quarantine/users/run={run}")
+        quarantine_rows(result.rejects, f"{out_root}/quarantine/users", run)
         _append(readers, result.rows.select(*readers.columns), data_dir, out_root, "readers", run)
     return IM.full_import(spark, data_dir)

@@ -3,21 +3,23 @@ own, so that a batch of changes rewrites only the buckets it touches.
 
 Layout under ``root``::
 
-    _layout/                                      the number of buckets (fixed at creation)
-    data/batch=<tag>/bucket=<b>/part-*.parquet   rows of bucket b as written by batch <tag>
-    data/batch=<tag>/_touched/                   the buckets batch <tag> rewrote
-    _committed/bucket=<b>/v<time>-<tag>          marker: bucket b now reads batch <tag>
-
-A batch first writes its rows and its list of touched buckets, then creates one marker
-per touched bucket; a bucket emptied by the batch gets a marker and no rows. A batch
-that stops between the two steps is completed on replay from its touched list, and a
-batch whose markers all exist is recognised and skipped. Readers take the newest marker
-of every bucket. Listing uses one recursive file listing of the marker folder.
+    _layout/                                        the number of buckets (fixed at creation)
+    data/batch=<tag>.<attempt>/bucket=<b>/part-*    rows of bucket b written by one attempt
+    data/batch=<tag>.<attempt>/_touched/            the buckets that attempt rewrote
+    _committed/bucket=<b>/v<time>-<tag>.<attempt>   marker: bucket b now reads that attempt
+
+Every attempt of a batch writes into a folder of its own (nothing is ever overwritten or
+deleted): first its rows, then its list of touched buckets, then one marker per touched
+bucket; a bucket emptied by the batch gets a marker and no rows. On replay, a batch
+with a finished attempt (one that has its touched list) only completes that attempt's
+markers; an unfinished attempt is ignored and the batch is written again. Readers take
+the newest marker of every bucket; listing uses one recursive listing of the markers.
 """
 
 from __future__ import annotations
 
 import time
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +32,7 @@ DEFAULT_ROWS_PER_BUCKET = 4_000_000
 
 def save_layout(spark: SparkSession, root: str, buckets: int) -> None:
     spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.mode(
-        "overwrite").parquet(f"{root}/_layout")
+        "errorifexists").parquet(f"{root}/_layout")
 
 
 def load_layout(spark: SparkSession, root: str) -> int:
@@ -53,7 +55,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def current_versions(spark: SparkSession, root: str) -> dict[int, str]:
-    """Bucket -> tag of the batch whose rows it reads."""
+    """Bucket -> ``<tag>.<attempt>`` of the batch attempt whose rows it reads."""
     fs, jvm = _fs(spark, root)
     markers = jvm.org.apache.hadoop.fs.Path(f"{root}/_committed")
     if not fs.exists(markers):
@@ -84,35 +86,44 @@ def read_buckets(spark: SparkSession, root: str, schema, buckets: set[int] | Non
     return spark.read.schema(schema).parquet(*paths)
 
 
-def batch_done(spark: SparkSession, root: str, tag: str) -> bool:
-    """True when every bucket the batch touched already has its marker."""
+def _finished_attempt(spark: SparkSession, root: str, tag: str) -> str | None:
     fs, jvm = _fs(spark, root)
-    touched_path = f"{root}/data/batch={tag}/_touched"
-    if not fs.exists(jvm.org.apache.hadoop.fs.Path(touched_path)):
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{root}/data/batch={tag}.*/_touched"))
+    folders = sorted(st.getPath().getParent().getName().split("=", 1)[1] for st in (found or []))
+    return folders[0] if folders else None
+
+
+def batch_done(spark: SparkSession, root: str, tag: str) -> bool:
+    """True when an attempt of batch ``tag`` finished writing; its bucket switch is
+    completed here if a stop interrupted it."""
+    folder = _finished_attempt(spark, root, tag)
+    if folder is None:
         return False
-    _commit(spark, root, tag, touched_path)
+    _commit(spark, root, folder)
     return True
 
 
-def _commit(spark: SparkSession, root: str, tag: str, touched_path: str) -> None:
+def _commit(spark: SparkSession, root: str, folder: str) -> None:
     fs, jvm = _fs(spark, root)
     current = current_versions(spark, root)
     stamp = int(time.time() * 1000)
-    for row in spark.read.parquet(touched_path).collect():
+    for row in spark.read.parquet(f"{root}/data/batch={folder}/_touched").collect():
         bucket = row[BUCKET]
-        if current.get(bucket) != tag:
+        if current.get(bucket) != folder:
             marker = jvm.org.apache.hadoop.fs.Path(
-                f"{root}/_committed/{BUCKET}={bucket}/v{stamp:015d}-{tag}")
-            fs.create(marker, True).close()
+                f"{root}/_committed/{BUCKET}={bucket}/v{stamp:015d}-{folder}")
+            fs.create(marker, False).close()
 
 
 def write_buckets(rows: DataFrame, touched: DataFrame, root: str, tag: str) -> None:
     """Replace the ``touched`` buckets (one-column DataFrame ``_bucket``) by ``rows``
-    (which carry ``_bucket``), as batch ``tag``; rerunning the same tag is safe."""
+    (which carry ``_bucket``), as a new attempt of batch ``tag``."""
     spark = rows.sparkSession
-    base = f"{root}/data/batch={tag}"
+    folder = f"{tag}.{uuid.uuid4().hex[:8]}"
+    base = f"{root}/data/batch={folder}"
     # rebalance: rows of a bucket go to few tasks (few files per bucket), while adaptive
     # execution still splits a bucket that is too large for one task
-    rows.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(base)
-    touched.select(BUCKET).distinct().coalesce(1).write.mode("overwrite").parquet(f"{base}/_touched")
-    _commit(spark, root, tag, f"{base}/_touched")
+    rows.hint("rebalance", BUCKET).write.mode("errorifexists").partitionBy(BUCKET).parquet(base)
+    touched.select(BUCKET).distinct().coalesce(1).write.mode("errorifexists").parquet(
+        f"{base}/_touched")
+    _commit(spark, root, folder)

@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfmark.operators import changes as CH
 from shelfmark.sinks import bucketed as B
-from shelfmark.sinks.versioned import committed_versions, write_version
+from shelfmark.sinks.versioned import committed_versions, quarantine_rows, write_version
 
 DEDUPE_DELAY = "1 hour"
 LATE_AFTER = "2 hours"
@@ -162,8 +162,7 @@ def run_apply_changes(changes: DataFrame, ratings_root: str, paths: StreamPaths,
         if B.batch_done(spark, ratings_root, tag):
             return
         batch = batch.persist()
-        CH.rejected_changes(batch).withColumn("batch_id", F.lit(batch_id)).write.mode(
-            "overwrite").parquet(f"{quarantine}/batch={batch_id}")
+        quarantine_rows(CH.rejected_changes(batch), quarantine, f"batch-{batch_id}")
         accepted = CH.validate_changes(batch).where(F.col("reason").isNull())
         ids = (accepted.where(F.col("op").isin("update", "delete") & F.col("rating_id").isNotNull())
                .select("rating_id").distinct())

@@ -69,8 +69,8 @@ def test_bucketed_table_rewrites_only_touched_buckets(spark):
     # batch 1 empties one bucket and leaves the others alone
     B.write_buckets(rows.limit(0), spark.createDataFrame([(target,)], f"{B.BUCKET} int"), root, "b1")
     versions = B.current_versions(spark, root)
-    assert versions[target] == "b1"
-    assert all(versions[b] == "initial" for b in versions if b != target)
+    assert versions[target].startswith("b1.")
+    assert all(versions[b].startswith("initial.") for b in versions if b != target)
     left = B.read_buckets(spark, root, schema).collect()
     assert len(left) == 20 - rows.where(F.col(B.BUCKET) == target).count()
 
@@ -82,12 +82,12 @@ def test_bucketed_switch_is_completed_on_replay(spark):
     rows = spark.createDataFrame([(i, "x") for i in range(8)], schema).withColumn(
         B.BUCKET, B.bucket_of(2, "k"))
     # rows and touched list written, markers not yet created: a stopped batch
-    base = f"{root}/data/batch=b7"
+    base = f"{root}/data/batch=b7.0a1b2c3d"
     rows.write.partitionBy(B.BUCKET).parquet(base)
     rows.select(B.BUCKET).distinct().write.parquet(f"{base}/_touched")
     assert B.current_versions(spark, root) == {}
     assert B.batch_done(spark, root, "b7")
-    assert set(B.current_versions(spark, root).values()) == {"b7"}
+    assert set(B.current_versions(spark, root).values()) == {"b7.0a1b2c3d"}
     assert B.read_buckets(spark, root, schema).count() == 8
     assert not B.batch_done(spark, root, "b8")
 
