@@ -25,6 +25,9 @@ from shelfmark.operators.topk import TIE_DIGITS, top_k
 from shelfmark.session import work_partitions
 
 DEFAULT_BLOCK_ROWS = 2048
+# k-means iterations for the approximate search; cell quality only moves the probe
+# count, which is chosen from the measured recall, never the recall itself
+KMEANS_ITERATIONS = 10
 NEIGHBOUR_SCHEMA = "user_id bigint, neighbour_id bigint, similarity double"
 
 
@@ -245,7 +248,7 @@ def approx_nearest_vectors(vectors: DataFrame, k: int = 40, id_col: str = "user_
         n_cells = cells or max(1, int(math.sqrt(n)))
         feats = part.select("id", "unit", array_to_vector("unit").alias("fv"))
         model = KMeans(k=n_cells, seed=seed, featuresCol="fv", predictionCol="cell",
-                       maxIter=20).fit(feats)
+                       maxIter=KMEANS_ITERATIONS).fit(feats)
         centres = np.array([c / (np.linalg.norm(c) or 1.0) for c in model.clusterCenters()])
         members = model.transform(feats).select("id", "unit", F.col("cell").cast("int"))
         sizes = np.zeros(len(centres), dtype=np.int64)
