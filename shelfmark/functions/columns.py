@@ -44,7 +44,7 @@ def split_fields(line: str | Column, delimiter_regex: str) -> Column:
     A line that consists only of delimiters gives an empty array.
     """
     line = col(line)
-    stripped = F.regexp_replace(line, f"(?:{delimiter_regex})+$", "")
+    stripped = F.regexp_replace(line, f"(?:{delimiter_regex})+\\z", "")
     parts = F.split(stripped, delimiter_regex, -1)
     parts = F.when((stripped == "") & (line != ""), F.array().cast("array<string>")).otherwise(parts)
     return F.transform(parts, lambda x: F.regexp_replace(x, '"', ""))
@@ -52,7 +52,7 @@ def split_fields(line: str | Column, delimiter_regex: str) -> Column:
 
 def is_integer_text(c: str | Column) -> Column:
     """Whole text is an optionally signed run of ASCII digits."""
-    return col(c).rlike(r"^[+-]?[0-9]+$")
+    return col(c).rlike(r"^[+-]?[0-9]+\z")
 
 
 def parse_long(c: str | Column) -> Column:
@@ -70,7 +70,7 @@ def parse_smallint(c: str | Column) -> Column:
 def parse_decimal_number(c: str | Column) -> Column:
     """Decimal text such as ``5``, ``-1`` or ``5.5`` to double; null otherwise."""
     c = col(c)
-    return F.when(c.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"), c.try_cast("double"))
+    return F.when(c.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"), c.try_cast("double"))
 
 
 def remove_one_of_each(values: str | Column, labels: Iterable[str]) -> Column:
@@ -92,8 +92,8 @@ def clean_subjects(text: str | Column) -> Column:
 
 def words(text: str | Column) -> Column:
     """Lower-cased maximal runs of Unicode letters and digits, in order."""
-    tokens = F.split(F.lower(col(text)), r"[^\p{L}\p{Nd}]+", -1)
-    return F.filter(tokens, lambda t: t != "")
+    tokens = F.split(col(text), r"[^\p{L}\p{Nd}]+", -1)
+    return F.transform(F.filter(tokens, lambda t: t != ""), F.lower)
 
 
 def dot(x: str | Column, y: str | Column) -> Column:

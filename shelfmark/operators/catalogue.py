@@ -25,7 +25,7 @@ def search_by_field(catalog: DataFrame, field: str, value: str,
     text exactly; SUBJECT matches an exactly equal subject entry. Returns the matching
     books with the smallest ``limit`` ids, ascending. Unknown fields raise; the title
     word search is ``search_by_title``."""
-    key = field.upper()
+    key = field
     if key in INTEGER_FIELDS:
         number = parse_long(F.lit(value))
         cond = F.col(INTEGER_FIELDS[key]).cast("bigint") == number
@@ -57,7 +57,7 @@ def _literal_for(dtype: T.DataType, value: Any, name: str) -> Column:
     if isinstance(value, int):
         if not isinstance(dtype, T.IntegralType):
             raise TypeError(f"{name}: integer value for a {dtype.simpleString()} column")
-        return F.lit(value).cast(dtype)
+        return F.lit(value)  # of its own width: a number beyond the column's range matches nothing
     if isinstance(value, float):
         if not isinstance(dtype, T.FractionalType):
             raise TypeError(f"{name}: decimal value for a {dtype.simpleString()} column")
@@ -70,7 +70,7 @@ def _literal_for(dtype: T.DataType, value: Any, name: str) -> Column:
         if not isinstance(dtype, T.ArrayType):
             raise TypeError(f"{name}: list value for a {dtype.simpleString()} column")
         items = [_literal_for(dtype.elementType, v, name) for v in value]
-        return F.array(*items).cast(dtype) if items else F.array().cast(dtype)
+        return F.array(*items) if items else F.array().cast(dtype)
     raise TypeError(f"{name}: unsupported value type {type(value).__name__}")
 
 

@@ -1,7 +1,7 @@
 """Symmetric expansion of scored pairs and per-key top-k lists.
 
-Ties: scores are compared after rounding to ``TIE_DIGITS`` decimals, so values that
-differ only by floating-point summation order rank as equal, and equal scores are
+Ties: scores are compared after rounding to ``TIE_DIGITS`` significant digits, so values
+that differ only by floating-point summation order rank as equal, and equal scores are
 broken by the smaller other id. The ``row_number() <= k`` filter over a window lets
 Spark insert a partial ``WindowGroupLimit`` before the shuffle, so at most k rows per
 key and input partition are exchanged.
@@ -9,10 +9,25 @@ key and input partition are exchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-TIE_DIGITS = 11
+TIE_DIGITS = 12
+
+
+def tie_key(score: str) -> Column:
+    """The score rounded to ``TIE_DIGITS`` significant digits."""
+    value = F.col(score)
+    scale = F.pow(F.lit(10.0), TIE_DIGITS - 1 - F.floor(F.log10(F.abs(value))))
+    return F.when(value == 0, 0.0).otherwise(F.rint(value * scale) / scale)
+
+
+def tie_keys(scores: np.ndarray) -> np.ndarray:
+    """``tie_key`` for an array; scores that are 0 or not finite stay as they are."""
+    plain = np.isfinite(scores) & (scores != 0)
+    scale = 10.0 ** (TIE_DIGITS - 1 - np.floor(np.log10(np.abs(np.where(plain, scores, 1.0)))))
+    return np.where(plain, np.rint(np.where(plain, scores, 1.0) * scale) / scale, scores)
 
 
 def symmetric(pairs: DataFrame, left: str, right: str, score: str = "score",
@@ -30,8 +45,7 @@ def symmetric(pairs: DataFrame, left: str, right: str, score: str = "score",
 def top_k(scored: DataFrame, key: str, other: str, k: int, score: str = "score",
           rank: str = "rank") -> DataFrame:
     """Per ``key`` the ``k`` rows with the highest score, ranked 1..k."""
-    w = Window.partitionBy(key).orderBy(F.round(F.col(score), TIE_DIGITS).desc(),
-                                        F.col(other).asc())
+    w = Window.partitionBy(key).orderBy(tie_key(score).desc(), F.col(other).asc())
     return (scored.withColumn(rank, F.row_number().over(w))
             .where(F.col(rank) <= k))
 

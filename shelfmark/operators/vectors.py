@@ -21,13 +21,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmark.operators.topk import TIE_DIGITS, top_k
+from shelfmark.operators.topk import tie_key, tie_keys, top_k
 from shelfmark.session import work_partitions
 
 DEFAULT_BLOCK_ROWS = 2048
 # k-means iterations for the approximate search; cell quality only moves the probe
 # count, which is chosen from the measured recall, never the recall itself
-KMEANS_ITERATIONS = 10
+KMEANS_ITERATIONS = 20
 NEIGHBOUR_SCHEMA = "user_id bigint, neighbour_id bigint, similarity double"
 
 
@@ -68,7 +68,7 @@ def _block_top(k: int, exclude_self: bool):
         if exclude_self:
             valid &= lid[:, None] != rid[None, :]
         keep = min(k, b.shape[0])
-        rounded = np.where(valid, np.round(scores, TIE_DIGITS), -np.inf)
+        rounded = np.where(valid, tie_keys(scores), -np.inf)
         out_u, out_v, out_s = [], [], []
         for i in range(a.shape[0]):
             order = np.lexsort((rid, -rounded[i]))[:keep]
@@ -122,7 +122,7 @@ def _block_products(k: int, extra_col: str | None):
         extra = (left[extra_col].to_numpy(dtype=np.int64) if extra_col
                  else np.zeros(len(lid), dtype=np.int64))
         scores = a @ b.T
-        rounded = np.round(scores, TIE_DIGITS)
+        rounded = tie_keys(scores)
         out_l, out_r, out_s = [], [], []
         for i in range(a.shape[0]):
             order = np.lexsort((rid, -rounded[i]))[:k + int(extra[i])]
@@ -158,7 +158,7 @@ def top_products(left: DataFrame, right: DataFrame, k: int, left_id: str, right_
            .applyInPandas(_block_products(k, extra_col), "l bigint, r bigint, score double"))
     allowed = l.select(F.col("id").alias("l"), (F.lit(k) + (F.col(extra_col) if extra_col else F.lit(0)))
                        .alias("_keep"))
-    w = Window.partitionBy("l").orderBy(F.round("score", TIE_DIGITS).desc(), F.col("r"))
+    w = Window.partitionBy("l").orderBy(tie_key("score").desc(), F.col("r"))
     ranked = out.join(allowed, "l").withColumn("_rank", F.row_number().over(w)).where(
         F.col("_rank") <= F.col("_keep"))
     return ranked.select(F.col("l").alias(left_id), F.col("r").alias(right_id),
@@ -197,7 +197,7 @@ def _probes_for_recall(spark, part: DataFrame, members: DataFrame, centres: np.n
                          part.select(F.col("id").alias("n"), F.col("unit").alias("features")),
                          k + 1, "q", "n")
     truth = truth.where(F.col("q") != F.col("n"))
-    w = Window.partitionBy("q").orderBy(F.round("predicted_rate", TIE_DIGITS).desc(), F.col("n"))
+    w = Window.partitionBy("q").orderBy(tie_key("predicted_rate").desc(), F.col("n"))
     truth = truth.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
     cells = truth.join(members.select(F.col("id").alias("n"), "cell"), "n").select("q", "cell")
     needed: dict[int, list[int]] = {}

@@ -178,13 +178,12 @@ def import_books_job(spark, data_dir, out_root, mode: str = "reject") -> str:
 
 def import_ratings_job(spark, data_dir, out_root, mode: str = "reject") -> str:
     """Append the rating file's rows whose isbn is in the catalogue; rows already
-    appended by an earlier run (same file and line) are not appended again."""
+    appended by an earlier run over the same lines are not appended again."""
     catalog = current_table(spark, data_dir, out_root, "book_catalog")
     ratings = current_table(spark, data_dir, out_root, "book_ratings")
     result = I.import_ratings(read_table(spark, data_dir, "rating_lines"), catalog, mode=mode)
     quarantine_rows(result.rejects, f"{out_root}/quarantine/ratings", _stamp())
-    fresh = result.rows.select("rating_id", "user_id", "book_id", "rate").join(
-        ratings.select("rating_id"), "rating_id", "left_anti")
+    fresh = _new_ratings(spark, data_dir, result.rows, ratings)
     return _append(ratings, fresh, data_dir, out_root, "book_ratings", "import-ratings")
 
 
@@ -212,25 +211,36 @@ def evaluate_hybrid_job(spark, data_dir, out_root) -> DataFrame:
     return result
 
 
-def _run_id(spark, data_dir: str, names: list[str]) -> str:
-    """A stable id of the import input: the listed files' paths and sizes."""
-    jvm = spark.sparkContext._jvm
+def _content_id(spark, data_dir: str, names: list[str]) -> str:
+    """Identifies a delivery by the rows of its tables, in any order: other files with the
+    same names and sizes are another delivery."""
     parts = []
     for name in names:
-        path = jvm.org.apache.hadoop.fs.Path(f"{data_dir}/{name}.parquet")
-        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        parts.append(f"{path.toString()}:{fs.getContentSummary(path).getLength()}")
+        lines = read_table(spark, data_dir, name)
+        parts.append(str(lines.agg(
+            F.count(F.lit(1)), F.sum(F.xxhash64(*lines.columns).cast("decimal(38,0)"))).first()))
     return hashlib.sha256("|".join(parts).encode()).hexdigest()[:16]
 
 
+def _new_ratings(spark, data_dir: str, imported: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Imported ratings that are not stored yet. The delivery is part of their ids, so a
+    second file of the same name is imported in full and a repeated run adds nothing."""
+    delivery = _content_id(spark, data_dir, ["rating_lines"])
+    return imported.select(
+        F.concat(F.lit(f"{delivery}:"), "rating_id").alias("rating_id"), "user_id", "book_id",
+        "rate").join(ratings.select("rating_id"), "rating_id", "left_anti")
+
+
 def full_import_job(spark, data_dir, out_root) -> DataFrame:
     """Import books, then ratings, then readers, appending to the current tables.
 
     Each table switch carries the run id of the input, so a rerun after a stop skips
     the tables already switched and never appends the same lines twice. Bad lines go
-    to ``quarantine/<table>`` tagged with the run id. Returns the written / rejected / skipped
-    counts."""
-    run = "import-" + _run_id(spark, data_dir, ["book_lines", "rating_lines", "user_lines"])
+    to ``quarantine/<table>`` tagged with the run id. Returns how many rows this run has
+    appended, and the rejected and skipped lines of the input."""
+    run = "import-" + _content_id(
+        spark, data_dir, ["book_lines", "isbn_allowlist", "rating_lines", "user_lines"])
+    written = {"books": 0, "ratings": 0, "users": 0}
 
     def done(table: str) -> bool:
         return any(v.endswith(run) for v in committed_versions(spark, f"{out_root}/{table}"))
@@ -242,17 +252,21 @@ def full_import_job(spark, data_dir, out_root) -> DataFrame:
                                   read_table(spark, data_dir, "isbn_allowlist"), first_id=last + 1)
         quarantine_rows(books.rejects, f"{out_root}/quarantine/books", run)
         _append(catalog, _new_books(books.rows), data_dir, out_root, "book_catalog", run)
+        written["books"] = books.rows.count()
         catalog = current_table(spark, data_dir, out_root, "book_catalog")
     if not done("book_ratings"):
         ratings = current_table(spark, data_dir, out_root, "book_ratings")
         result = I.import_ratings(read_table(spark, data_dir, "rating_lines"), catalog)
         quarantine_rows(result.rejects, f"{out_root}/quarantine/ratings", run)
-        fresh = result.rows.select("rating_id", "user_id", "book_id", "rate").join(
-            ratings.select("rating_id"), "rating_id", "left_anti")
+        fresh = _new_ratings(spark, data_dir, result.rows, ratings)
         _append(ratings, fresh, data_dir, out_root, "book_ratings", run)
+        written["ratings"] = fresh.count()
     if not done("readers"):
         readers = current_table(spark, data_dir, out_root, "readers")
         result = I.import_users(read_table(spark, data_dir, "user_lines"))
         quarantine_rows(result.rejects, f"{out_root}/quarantine/users", run)
         _append(readers, result.rows.select(*readers.columns), data_dir, out_root, "readers", run)
-    return IM.full_import(spark, data_dir)
+        written["users"] = result.rows.count()
+    appended = F.create_map(*[F.lit(x) for item in written.items() for x in item])
+    return IM.full_import(spark, data_dir).withColumn(
+        "written", appended[F.col("table_name")].cast("bigint"))

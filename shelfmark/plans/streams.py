@@ -4,6 +4,7 @@ table. Every run works in a fresh folder under the session's checkpoint root."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfmark.session import scratch_path
 from shelfmark.sinks.bucketed import read_buckets
@@ -16,11 +17,11 @@ CHANGE_COLUMNS = ["change_id", "op", "rating_id", "user_id", "book_id", "rate",
 
 
 def change_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored change log of ``data_dir`` as a file stream."""
+    """The stored change log of ``data_dir``, one file or a folder of them, as a file
+    stream. A stream reads folders only, or else a pattern, which this path is made."""
     schema = read_changes(spark, data_dir).schema
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
-            .option("pathGlobFilter", "rating_changes.parquet").parquet(data_dir)
-            .select(*CHANGE_COLUMNS))
+    return ST.change_stream(spark, f"{data_dir}/rating_changes.parque[t]", schema).select(
+        *CHANGE_COLUMNS)
 
 
 def stream_dedupe_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,14 +42,16 @@ def stream_hourly_rating_activity(spark: SparkSession, data_dir: str) -> DataFra
     """Hourly event-time counts per op of non-late changes after the whole stream.
 
     Windows the stream has closed come from its output table; the last windows, which
-    the watermark has not closed yet because no later change arrived, are computed by
-    the same aggregation over the same unique non-late changes."""
+    the watermark has not closed because no later change arrived, are computed by the
+    same aggregation over the same unique non-late changes."""
     paths = ST.StreamPaths(scratch_path(spark, "stream-hourly"))
     ST.run_hourly_activity(change_source(spark, data_dir), paths)
     closed = spark.read.parquet(paths.table("windows"))
-    unique = read_changes(spark, data_dir).dropDuplicates(["change_id"])
-    open_windows = ST.hourly_counts(unique.where(~ST.is_late())).join(
-        closed.select("window_start", "op"), ["window_start", "op"], "left_anti")
+    unique = read_changes(spark, data_dir).dropDuplicates(["change_id"]).where(~ST.is_late())
+    last = unique.agg((F.max("changed_at") - F.expr(f"INTERVAL {ST.LATE_AFTER}")).alias("_mark"))
+    open_windows = ST.hourly_counts(unique).join(
+        F.broadcast(last), F.col("window_start") + F.expr(f"INTERVAL {ST.WINDOW}") > F.col("_mark")
+    ).drop("_mark")
     return closed.select("window_start", "op", "changes", "mean_rate").unionByName(open_windows)
 
 

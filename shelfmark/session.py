@@ -9,6 +9,7 @@ bad casts and divisions raise instead of silently producing nulls.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -44,19 +45,20 @@ def build_session(app_name: str = "shelfmark", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    It is read from ``spark.checkpoint.dir``. On a cluster it must be set (a shared
-    file system path); only a local-mode session without the setting gets a fresh
-    folder of its own, which is then recorded in the session.
+    It is read from ``spark.checkpoint.dir`` or, where that is not set, from the folder
+    given to ``setCheckpointDir``. On a cluster one of the two must name a shared folder;
+    a local-mode session without either gets a fresh folder of its own.
     """
+    context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+    if root:
+        context.setCheckpointDir(root)
+        return root
+    if not context.getCheckpointDir():
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="shelfmark-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfmark-checkpoints-"))
+    return context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -1,21 +1,25 @@
 """Book lookup answers stored as tables: subject answers (JSON documents keyed by
-isbn) and description candidates (volumes keyed by isbn). Parsing is ``from_json``
-with a fixed schema; malformed documents parse to null and are dropped."""
+isbn) and description candidates (volumes keyed by isbn). Malformed documents parse to
+null and are dropped."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ANSWER_SCHEMA = "docs array<struct<subject: array<string>>>"
 NO_DESCRIPTION = "No description."
 
 
 def first_doc_subjects(answer: str = "answer"):
-    """Subjects of the first returned document, null when the answer is not JSON, has
-    no ``docs`` array, no first document or no ``subject`` array."""
-    parsed = F.from_json(F.col(answer), ANSWER_SCHEMA, {"mode": "PERMISSIVE"})
-    return F.get(parsed.getField("docs"), 0).getField("subject")
+    """Subjects of the first returned document, null when the answer is not one JSON
+    value, has no ``docs`` array, no first document or no ``subject`` array of strings."""
+    # text after the first value is an error, or a second element, within an array
+    parsed = F.try_parse_json(F.concat(F.lit("["), F.col(answer), F.lit("]")))
+    single = F.try_variant_get(parsed, "$[1]", "variant").isNull()
+    subject = F.try_variant_get(parsed, "$[0].docs[0].subject", "variant")
+    strings = F.schema_of_variant(subject).isin("ARRAY<STRING>", "ARRAY<VOID>")
+    return F.when(single & strings, F.try_variant_get(
+        parsed, "$[0].docs[0].subject", "array<string>"))
 
 
 def parse_subject_answers(answers: DataFrame) -> DataFrame:

@@ -1,11 +1,10 @@
 """Structured Streaming jobs over the rating change log.
 
-The log is read as a file stream (new files are new micro-batches) in ``received_at``
-order. Every job first drops redelivered copies: ``dropDuplicates`` on (change_id,
-received_at) under a watermark on ``received_at`` keeps the seen ids in the state store
-across micro-batches and restarts, and lets the state of old ids expire (a copy carries
-its original's ``received_at``, so a copy that arrives after its id expired is older
-than the watermark and is dropped as late).
+The log is read as a file stream; new files are new micro-batches. Files may come in any
+order, so every job drops redelivered copies by ``change_id`` alone, without a watermark:
+the ids seen stay in the state store, across micro-batches and restarts, and no change is
+dropped for being old. Only the hourly windows need files in order of time, as a window is
+written once; a file that comes too late for them is an error.
 
 Every job has its own checkpoint folder, so a restarted job resumes where it stopped:
 sinks are either Spark's exactly-once file sink, or ``foreachBatch`` writers that make
@@ -25,7 +24,6 @@ from shelfmark.operators import changes as CH
 from shelfmark.sinks import bucketed as B
 from shelfmark.sinks.versioned import committed_versions, quarantine_rows, write_version
 
-DEDUPE_DELAY = "1 hour"
 LATE_AFTER = "2 hours"
 WINDOW = "1 hour"
 
@@ -49,10 +47,9 @@ def change_stream(spark: SparkSession, source: str, schema, files_per_batch: int
             .parquet(source))
 
 
-def deduplicated(changes: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
+def deduplicated(changes: DataFrame) -> DataFrame:
     """Each change id once, across micro-batches and restarts."""
-    return (changes.withWatermark("received_at", delay)
-            .dropDuplicates(["change_id", "received_at"]))
+    return changes.dropDuplicates(["change_id"])
 
 
 def _trigger(writer, every: str | None):
@@ -111,12 +108,12 @@ def hourly_counts(rows: DataFrame) -> DataFrame:
 
 def run_hourly_activity(changes: DataFrame, paths: StreamPaths,
                         every: str | None = None) -> tuple[StreamingQuery, StreamingQuery]:
-    """Two queries, each with a single watermark. Late changes (received more than two
-    hours after they happened) are deduplicated under the ``received_at`` watermark and
-    appended to the ``late`` table. The others are deduplicated and counted per
+    """Two queries. Late changes (received more than two hours after they happened) are
+    deduplicated and appended to the ``late`` table. The others are deduplicated and counted per
     event-time hour and op under a two-hour watermark on ``changed_at`` in append mode,
-    so a window is written once, when it can no longer change. Because the log arrives
-    in ``received_at`` order, no non-late change is ever behind that watermark."""
+    so a window is written once, when it can no longer change. In a log that arrives in
+    ``received_at`` order no such change is behind that watermark; if one is, because its
+    file came out of order, the job raises an error instead of losing it."""
     late = _trigger(deduplicated(changes.where(is_late())).writeStream.format("parquet")
                     .option("checkpointLocation", paths.checkpoint + "-late")
                     .option("path", paths.table("late")).outputMode("append"), every).start()
@@ -125,7 +122,14 @@ def run_hourly_activity(changes: DataFrame, paths: StreamPaths,
     windows = _trigger(hourly_counts(on_time).writeStream.format("parquet")
                        .option("checkpointLocation", paths.checkpoint + "-windows")
                        .option("path", paths.table("windows")).outputMode("append"), every).start()
-    return _run(late), _run(windows)
+    _run(late)
+    _run(windows)
+    dropped = sum(state.numRowsDroppedByWatermark for progress in windows.recentProgress
+                  for state in progress.stateOperators)
+    if dropped:
+        raise RuntimeError(f"{dropped} rows came after their hourly window was written; "
+                           "read the change log in order of received_at")
+    return late, windows
 
 
 RATING_SCHEMA = "rating_id string, user_id bigint, book_id bigint, rate double"

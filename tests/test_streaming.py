@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import os
+import shutil
+import tempfile
+
 import pyarrow.parquet as pq
+import pytest
 
 from shelfmark.plans import streams
 from shelfmark.plans.changes import apply_rating_changes
 from shelfmark.session import scratch_path
 from shelfmark.streaming import changes as ST
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, duckdb_query
 
 
 def test_dedupe_forwards_each_change_once(spark, small_dir):
@@ -51,3 +56,41 @@ def test_streamed_application_over_many_buckets(spark, small_dir):
     cols = ["rating_id", "user_id", "book_id", "rate"]
     assert_same_rows(read_buckets(spark, root, ST.RATING_SCHEMA),
                      apply_rating_changes(spark, small_dir), cols)
+
+
+@pytest.fixture(scope="module")
+def parts(spark, small_dir):
+    """The change log as a folder of six files, by time of arrival and the other way round."""
+    log = pq.read_table(f"{small_dir}/rating_changes.parquet").sort_by("received_at")
+    size = -(-log.num_rows // 6)
+    made = {}
+    for order in ("forward", "backward"):
+        root = tempfile.mkdtemp(prefix=f"changes-{order}-")
+        os.mkdir(f"{root}/rating_changes.parquet")
+        for k in range(6):
+            path = f"{root}/rating_changes.parquet/part-{k}.parquet"
+            pq.write_table(log.slice(k * size, size), path)
+            # files are read by modification time
+            when = 1_700_000_000 + 60 * (k if order == "forward" else -k)
+            os.utime(path, (when, when))
+        shutil.copy(f"{small_dir}/book_ratings.parquet", root)
+        made[order] = root
+    return made
+
+
+@pytest.mark.parametrize("order", ["forward", "backward"])
+def test_no_change_is_lost_in_a_folder_of_files(spark, small_dir, parts, order):
+    changes = streams.CHANGE_COLUMNS
+    expected = duckdb_query(small_dir, streams.STREAM_DEDUPE_CHANGES_SQL)
+    assert_same_rows(streams.stream_dedupe_changes(spark, parts[order]), expected, changes)
+    totals = duckdb_query(small_dir, streams.STREAM_BOOK_RATING_TOTALS_SQL)
+    assert_same_rows(streams.stream_book_rating_totals(spark, parts[order]), totals,
+                     list(totals.columns))
+
+
+def test_hourly_windows_need_files_in_order(spark, small_dir, parts):
+    hourly = duckdb_query(small_dir, streams.STREAM_HOURLY_RATING_ACTIVITY_SQL)
+    assert_same_rows(streams.stream_hourly_rating_activity(spark, parts["forward"]), hourly,
+                     list(hourly.columns))
+    with pytest.raises(RuntimeError, match="in order"):
+        streams.stream_hourly_rating_activity(spark, parts["backward"])
