@@ -40,9 +40,15 @@ class LanguageModel(NamedTuple):
 
 
 def _most_frequent(counts: DataFrame, item: str, most: int) -> dict[tuple[str, str], int]:
-    """Counts of the most frequent items of each language, at most ``most`` a language."""
-    order = Window.partitionBy("lang").orderBy(F.desc("n"), item)
-    rows = counts.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= most)
+    """Counts of the most frequent items of each language, at most ``most`` a language.
+    Items of the same count are all kept or all left out, so only the numbers of items per
+    count have to be put in order."""
+    down = Window.partitionBy("lang").orderBy(F.desc("n"))
+    least = counts.groupBy("lang", "n").agg(F.count(F.lit(1)).alias("_items")).select(
+        "lang", "n", F.sum("_items").over(down).alias("_kept")).where(
+        F.col("_kept") <= most).groupBy("lang").agg(F.min("n").alias("_least"))
+    # a row for each language of the sample
+    rows = counts.join(F.broadcast(least), "lang").where(F.col("n") >= F.col("_least"))
     return {(r[item], r["lang"]): r["n"] for r in rows.select(item, "lang", "n").collect()}
 
 
@@ -86,26 +92,33 @@ def fit_languages(documents: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> Langu
 class _Scorer:
     def __init__(self, model: LanguageModel):
         self.model = model
-        self._known = len(model.weights)
+        # the row of words without any known n-gram, in favour of no language
+        self._neutral = len(model.weights)
         self._start()
 
     def _start(self):
         self._rows = dict(self.model.words)
         self._table = np.vstack(
-            [self.model.weights, np.zeros((_UNSEEN_KEPT, len(self.model.languages)))])
-        self._used = self._known
-
-    def _unseen(self, word: str) -> int:
-        text, grams = f" {word} ", self.model.grams
-        for size in GRAM_SIZES:
-            rows = [grams[g] for k in range(len(text) - size + 1) if (g := text[k:k + size]) in grams]
-            if rows:
-                break
-        row = self._used
-        self._table[row] = self.model.weights[rows].mean(axis=0) if rows else 0
-        self._rows[word] = row
-        self._used += 1
-        return row
+            [self.model.weights, np.zeros((1 + _UNSEEN_KEPT, len(self.model.languages)))])
+        self._used = self._neutral + 1
+
+    def _add_unseen(self, words: list[str]):
+        """Gives each word the mean weights of its longest known n-grams."""
+        grams, found, starts = self.model.grams, [], []
+        for word in words:
+            text, rows = f" {word} ", []
+            for size in GRAM_SIZES:
+                rows = [grams[g] for k in range(len(text) - size + 1)
+                        if (g := text[k:k + size]) in grams]
+                if rows:
+                    break
+            starts.append(len(found))
+            found += rows or [self._neutral]
+        sums = np.add.reduceat(self._table[found], starts)
+        end = self._used + len(words)
+        self._table[self._used:end] = sums / np.diff([*starts, len(found)])[:, None]
+        self._rows.update(zip(words, range(self._used, end)))
+        self._used = end
 
     def predict(self, text: str | None) -> tuple[str, float]:
         languages = self.model.languages
@@ -118,7 +131,10 @@ class _Scorer:
             part = words[at:at + _UNSEEN_KEPT // 2]
             if self._used + len(part) > len(self._table):
                 self._start()
-            rows = [self._rows[w] if w in self._rows else self._unseen(w) for w in part]
+            unseen = [w for w in part if w not in self._rows]
+            if unseen:
+                self._add_unseen(unseen)
+            rows = [self._rows[w] for w in part]
             total += np.array([counts[w] for w in part]) @ self._table[rows]
         likely = np.exp(total - total.max())
         best = int(total.argmax())
