@@ -115,13 +115,16 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     notices = _notices(votes.where("NOT phrase")).select(
         "doc_id", "same", "label", "share", F.lit(None).cast("int").alias("place"))
     labels = lambda column: F.array_join(F.array_sort(F.collect_set(column)), ",")
-    found = phrases.union(notices).groupBy("doc_id", "same").agg(
+    found = phrases.union(notices).groupBy(
+        F.col("doc_id").alias("_id"), F.col("same").alias("_same")).agg(
         F.count("place").alias("n_base"), F.min("place").cast("bigint").alias("first_word"),
         F.max("place").cast("bigint").alias("last_word"),
         labels(F.when(F.col("place").isNotNull(), F.col("label"))).alias("base_labels"),
         labels(F.col("label")).alias("labels"), F.max("share").alias("score"))
     counts = words.select("doc_id", "same", F.size("words").cast("bigint").alias("n_words"))
-    return counts.join(found, ["doc_id", "same"], "left").select(
+    # null-safe, so that rows without an id keep what was found in them
+    matched = counts["doc_id"].eqNullSafe(found["_id"]) & (counts["same"] == found["_same"])
+    return counts.join(found, matched, "left").select(
         "doc_id", "n_words", F.coalesce("n_base", F.lit(0)).cast("bigint").alias("n_base"),
         "first_word", "last_word", F.coalesce("base_labels", F.lit("")).alias("base_labels"),
         F.coalesce("labels", F.lit("")).alias("labels"), F.coalesce("score", F.lit(0.0)).alias("score"))
