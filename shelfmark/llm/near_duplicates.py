@@ -71,9 +71,8 @@ def shingles(text: str | None, hashes: dict[bytes, int]) -> np.ndarray:
 def _bands(found: np.ndarray) -> list[int]:
     """Hashes of the bands of both collections, those of the first collection first."""
     least = np.full(len(_ODD), np.iinfo(np.uint64).max, dtype=np.uint64)
-    for at in range(0, len(found), 4096):
-        part = found[at:at + 4096]
-        least = np.minimum(least, np.array([(part * odd).min() for odd in _ODD]))
+    for at in range(0, len(found), 256):
+        least = np.minimum(least, (found[at:at + 256, None] * _ODD).min(axis=0))
     bands = np.zeros(2 * BANDS, dtype=np.uint64)
     for column in least.reshape(2 * BANDS, BAND_HASHES).T:
         bands = _mix(bands * _STEP + column)
