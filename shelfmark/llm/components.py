@@ -20,19 +20,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     checkpoint_root(links.sparkSession)
     edges = links.where("a <> b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
-    before = None
-    while True:
+    while not _are_stars(edges):
         both = edges.union(edges.select("b", "a"))
         # every node points to the least of itself and its neighbours
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("to"))
         larger = edges.select(F.col("b").alias("of"), F.col("a").alias("node")).join(
             least.withColumnRenamed("a", "of"), "of").select("node", "to")
         smaller = larger.groupBy("node").agg(F.min("to").alias("least"))
-        step = larger.join(smaller, "node").select(
+        edges = larger.join(smaller, "node").select(
             F.when(F.col("to") == F.col("least"), F.col("node")).otherwise(F.col("to")).alias("a"),
             F.col("least").alias("b")).where("a <> b").distinct().checkpoint()
-        state = step.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            return step.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-                step.select("b", "b").distinct())
-        edges, before = step, state
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+        edges.select("b", "b").distinct())
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node has one smaller neighbour, without smaller ones of its own, or none."""
+    ends = edges.union(edges.select("b", "b")).groupBy("a").agg(
+        F.min("b").alias("least"), F.max("b").alias("most"))
+    return ends.where("least < most").count() == 0

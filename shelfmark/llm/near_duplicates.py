@@ -146,7 +146,8 @@ def _confirm(documents: DataFrame, families: DataFrame) -> DataFrame:
 
 
 def _links(group: pa.Table) -> pa.Table:
-    """A forest of the links within one group."""
+    """Each document that has links within the group, with the smallest id it is linked to,
+    directly or through others."""
     found = group.column("found").combine_chunks()
     ids = group.column("doc_id").to_numpy()
     starts = found.offsets.to_numpy()
@@ -156,7 +157,6 @@ def _links(group: pa.Table) -> pa.Table:
     sizes = np.diff(np.append(starts, len(values)))
     held = np.zeros(values.max() + 1, dtype=np.int32)
     label = np.arange(len(ids))
-    out: list[tuple[int, int]] = []
     for k, (at, size) in enumerate(zip(starts, sizes)):
         if (label == label[k]).all():
             break
@@ -164,12 +164,13 @@ def _links(group: pa.Table) -> pa.Table:
         both = np.add.reduceat(held[values], starts)
         held[values[at:at + size]] = 0
         near = 100 * both >= SIMILARITY_PERCENT * (sizes + size - both)
-        for other in np.flatnonzero(near & (label != label[k])):
-            if label[other] != label[k]:
-                out.append((ids[other], ids[k]))
-                label[label == label[other]] = label[k]
-    return pa.table({"a": pa.array([a for a, _ in out], group.schema.field("doc_id").type),
-                     "b": pa.array([b for _, b in out], group.schema.field("doc_id").type)})
+        label[np.isin(label, label[near])] = label[k]
+    least = ids.copy()
+    np.minimum.at(least, label, ids)
+    linked = least[label] != ids
+    id_type = group.schema.field("doc_id").type
+    return pa.table({"a": pa.array(ids[linked], id_type),
+                     "b": pa.array(least[label][linked], id_type)})
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
