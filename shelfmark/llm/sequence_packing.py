@@ -4,8 +4,8 @@ Only the lengths of the pieces matter for the packing, and there are no more dif
 lengths than a sequence has tokens. So the plan is made from the number of pieces of each
 length: a sequence is filled greedily, then its smallest piece gives way to two others
 that fill the widened gap more tightly, and the same layout is used as often as the
-pieces last. Spark then numbers the pieces of each length and gives every piece the place
-that the plan holds for its number.
+pieces last. The pieces of each length are numbered, and every piece gets the place that
+the plan holds for its number. The token ids stay with their piece throughout.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -23,28 +24,26 @@ from pyspark.sql.types import StructType
 
 from shelfmark.llm.texts import map_texts, read_documents
 from shelfmark.llm.tokens import WordEncoder, read_tokenizer
-from shelfmark.session import checkpoint_root
+from shelfmark.session import scratch_path
 
 SEQUENCE_TOKENS = 2048
 # Follows the last token of each document.
 END = (0).to_bytes(4, "little")
-PIECES = "array<struct<piece: int, start: bigint, length: bigint, ids_crc32: bigint>>"
+PIECES = "array<struct<piece: int, start: bigint, length: bigint, ids: array<int>>>"
 
 
 def token_pieces(documents: DataFrame, definition: str,
                  most: int = SEQUENCE_TOKENS) -> DataFrame:
-    """``doc_id, piece, start, length, ids_crc32``: each document's ids and the end id,
+    """``doc_id, piece, start, length, ids``: each document's token ids and the end id,
     cut into pieces of ``most`` tokens, of which the last may be shorter. A null or empty
     text consists of the end id."""
     def start():
         encoder = WordEncoder(definition)
 
         def cut(text):
-            ids = encoder.encode(text) + END
-            step = 4 * most
-            return ([{"piece": at // step, "start": at // 4, "length": len(ids[at:at + step]) // 4,
-                      "ids_crc32": zlib.crc32(ids[at:at + step])}
-                     for at in range(0, len(ids), step)],)
+            ids = np.frombuffer(encoder.encode(text) + END, dtype="<i4")
+            return ([{"piece": at // most, "start": at, "length": len(ids[at:at + most]),
+                      "ids": ids[at:at + most]} for at in range(0, len(ids), most)],)
 
         return lambda texts: [cut(text) for text in texts]
 
@@ -125,19 +124,42 @@ def _places(layouts: list[tuple[list[int], int]]) -> dict[str, np.ndarray]:
     return dict(zip(names, table.T)) | {"offsets": np.array(offsets, dtype=np.int64)}
 
 
-def _numbered(pieces: DataFrame) -> DataFrame:
-    """``number``: 0, 1, ... among the pieces of the same length. Pieces are numbered
-    within their partition, from the count of those in earlier partitions, so that a very
-    common length is not gathered in one task."""
-    blocks = pieces.withColumn("_block", F.spark_partition_id())
+def _stored(pieces: DataFrame) -> DataFrame:
+    """The pieces, written to the checkpoint folder and read again, with ``_block``, the
+    task that wrote them, and ``_nth``: 0, 1, ... among its pieces of the same length."""
+    schema = StructType([*pieces.schema.fields, *StructType.fromDDL(
+        "_block int, _nth bigint").fields])
+    target = to_arrow_schema(schema)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, seen = TaskContext.get().partitionId(), Counter()
+        for batch in batches:
+            nth = []
+            for length in batch.column("length").to_pylist():
+                nth.append(seen[length])
+                seen[length] += 1
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array([block] * len(nth), pa.int32()),
+                 pa.array(nth, pa.int64())], schema=target)
+
+    path = scratch_path(pieces.sparkSession, "pieces")
+    pieces.mapInArrow(count, schema).write.parquet(path)
+    return pieces.sparkSession.read.schema(schema).parquet(path)
+
+
+def _numbered(stored: DataFrame) -> DataFrame:
+    """``number``: 0, 1, ... among all pieces of the same length, which is the number
+    within the block after those of earlier blocks. The ids are not shuffled for it."""
     before = Window.partitionBy("length").orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = blocks.groupBy("length", "_block").agg(F.count(F.lit(1)).alias("_n")).select(
+    earlier = stored.groupBy("length", "_block").agg(F.count(F.lit(1)).alias("_n")).select(
         "length", "_block", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    own = Window.partitionBy("length", "_block").orderBy("doc_id", "piece")
-    return (blocks.join(offsets, ["length", "_block"])
-            .withColumn("number", F.col("_before") + F.row_number().over(own) - 1)
-            .select(*pieces.columns, "number"))
+    # one row for each block, with at most one number for each length
+    blocks = earlier.groupBy("_block").agg(F.map_from_entries(F.collect_list(
+        F.struct("length", "_before"))).alias("_earlier"))
+    return stored.join(F.broadcast(blocks), "_block").withColumn(
+        "number", F.col("_nth") + F.element_at("_earlier", F.col("length"))).drop(
+        "_block", "_nth", "_earlier")
 
 
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -145,17 +167,16 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     ``capacity`` and the columns ``doc_id`` and ``piece``.
 
     Every piece gets a place of its own; repeated rows are packed as often as they occur,
-    and an empty table stays empty. The pieces are written to the checkpoint folder first,
-    for they are read twice and have to stay in the same partitions.
+    and an empty table stays empty. Further columns, such as the ids, are kept. The pieces
+    are written to the checkpoint folder first, for their lengths are read before them.
     """
-    checkpoint_root(pieces.sparkSession)
-    kept = pieces.checkpoint()
+    kept = _stored(pieces)
     # at most one row for each length up to the capacity
     counts = {r["length"]: r["n"] for r in
               kept.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
     places = _places(plan_layouts(counts, capacity))
     numbered = _numbered(kept)
-    columns = kept.columns
+    columns = pieces.columns
     schema = StructType([*numbered.drop("number").schema.fields, *StructType.fromDDL(
         "sequence_id bigint, offset bigint").fields])
     target = to_arrow_schema(schema)
@@ -175,6 +196,25 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     return numbered.mapInArrow(place, schema)
 
 
+def _with_checksums(packed: DataFrame) -> DataFrame:
+    """``ids_crc32``, of the ids as little-endian 32-bit integers, in place of ``ids``."""
+    schema = StructType([StructType.fromDDL("ids_crc32 bigint")[0] if f.name == "ids" else f
+                         for f in packed.schema.fields])
+    target, columns = to_arrow_schema(schema), packed.columns
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("ids")
+            values, ends = ids.values.to_numpy().astype("<i4", copy=False), ids.offsets.to_pylist()
+            sums = pa.array([zlib.crc32(values[a:b]) for a, b in zip(ends, ends[1:])], pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [sums if name == "ids" else batch.column(name) for name in columns],
+                schema=target)
+
+    return packed.mapInArrow(check, schema)
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into sequences of at most 2048 tokens."""
-    return pack(token_pieces(read_documents(spark, data_dir), read_tokenizer()))
+    """All documents packed into sequences of at most 2048 tokens, with a checksum of the
+    ids of each piece."""
+    return _with_checksums(pack(token_pieces(read_documents(spark, data_dir), read_tokenizer())))
