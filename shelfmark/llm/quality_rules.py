@@ -2,12 +2,16 @@
 
 Two histograms of each document, of character classes and of common words, are compared
 with the histograms of all documents of the same language by Jensen-Shannon distance.
+By chance alone, the distance of a text falls with the square root of its length. So common
+words are judged by the distance times that root, against its spread within the language.
 Texts too short for a histogram to mean anything are not judged by it. Everything here is
 made of DataFrame functions.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +22,11 @@ BLANK = r"[\x20\x09-\x0D]+"
 REPEAT_WORDS = 5
 # A histogram of fewer characters or words than this is not compared.
 LEAST_CHARS = 200
-LEAST_WORDS = 200
-# Jensen-Shannon distances (0 to 1) from which a document is rejected.
+LEAST_WORDS = 20
+# The Jensen-Shannon distance (0 to 1) of character classes that rejects a document.
 CLASS_DISTANCE = 0.33
-WORD_DISTANCE = 0.75
+# Word distances are outliers from so many interquartile ranges above the upper quartile.
+OUTLIER_RANGES = 1.5
 # Character classes, the most frequent first. All further characters form a last class.
 CLASSES = {"lower": "[a-z]+", "blank": BLANK, "upper": "[A-Z]+", "stop": r"[.,;:!?'\"()-]+",
            "symbol": "[#*$%&|<>]+", "mark": r"[@\[\]{}\\/^_`~+=]+", "digit": "[0-9]+"}
@@ -29,6 +34,9 @@ CLASSES = {"lower": "[a-z]+", "blank": BLANK, "upper": "[A-Z]+", "stop": r"[.,;:
 COMMON_WORDS = ["the", "of", "and", "to", "in", "is", "that", "der", "die", "und", "den", "von",
                 "das", "mit", "le", "la", "les", "et", "des", "un", "est", "el", "los", "que",
                 "de", "en", "se", "del"]
+# The mean distance times root of length of texts drawn from a histogram with even shares.
+# No less rejects, so that a language made of copies of one text keeps its other texts.
+CHANCE_DISTANCE = math.sqrt(len(COMMON_WORDS) / (8 * math.log(2)))
 
 
 def _with_classes(texts: DataFrame) -> DataFrame:
@@ -127,6 +135,16 @@ def js_distance(a: str, b: str) -> Column:
         terms, F.lit(0.0), lambda s, x: s + x) / 2, F.lit(0.0) * F.get(terms, F.lit(0))))
 
 
+def word_limits(compared: DataFrame) -> DataFrame:
+    """Per language ``usual_distance``, the upper quartile of ``word_distance``, and
+    ``most_scaled``, the largest ``scaled_distance`` that is no outlier."""
+    low, high = (F.percentile_approx("scaled_distance", q) for q in (0.25, 0.75))
+    return compared.where("lang IS NOT NULL").groupBy("lang").agg(
+        F.percentile_approx("word_distance", 0.75).alias("usual_distance"),
+        F.greatest(high + OUTLIER_RANGES * (high - low), F.lit(CHANCE_DISTANCE))
+        .alias("most_scaled"))
+
+
 def judge(documents: DataFrame) -> DataFrame:
     """Per document its counts, ``base_failed``, ``kept`` and both distances.
 
@@ -139,15 +157,20 @@ def judge(documents: DataFrame) -> DataFrame:
     measured = measures(documents).checkpoint()
     # one row for each language
     joined = measured.join(F.broadcast(references(measured)), "lang", "left")
-    judged = joined.select(
+    compared = joined.select(
         "*", F.when(F.col("word_chars") >= LEAST_CHARS, js_distance("classes", "lang_classes"))
         .alias("class_distance"),
         F.when(F.col("n_words") >= LEAST_WORDS, js_distance("common", "lang_common"))
         .alias("word_distance"),
         ((F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")))
-        .alias("base_failed"))
+        .alias("base_failed")).withColumn(
+        "scaled_distance", F.col("word_distance") * F.sqrt("n_words"))
+    judged = compared.join(F.broadcast(word_limits(compared)), "lang", "left")
+    # long texts differ by more than chance, so they also have to be unusually far
+    odd_words = (F.col("scaled_distance") > F.col("most_scaled")) & (
+        F.col("word_distance") > F.col("usual_distance"))
     far = (F.coalesce(F.col("class_distance") >= CLASS_DISTANCE, F.lit(False))
-           | F.coalesce(F.col("word_distance") >= WORD_DISTANCE, F.lit(False)))
+           | F.coalesce(odd_words, F.lit(False)))
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", (~F.col("base_failed") & ~far).alias("kept"), "class_distance",
