@@ -4,7 +4,8 @@ The hashes of all runs of three words of the documents are joined to the positio
 same runs in license templates. Matches of one notice lie on one diagonal (position in the
 document minus position in the template) or, where words were added or left out, on
 neighbouring ones. Votes are counted by diagonal, neighbours are merged, and the span that
-they cover is held against the length of the template.
+they cover is held against the length of the template. Last, the words that tell licenses
+apart, such as versions, have to be the same in the span as in the template.
 """
 
 from __future__ import annotations
@@ -39,7 +40,16 @@ TEMPLATES = [
             "terms of the gnu general public license as published by the free software foundation"),
     ("cc-by-4.0", "licensed under a creative commons attribution 4 0 international license"),
     ("cc-by-nc-4.0", "licensed under cc by nc 4 0"),
+    ("cc-by-nc-4.0", "licensed under a creative commons attribution noncommercial 4 0 international "
+                     "license"),
+    ("cc-by-sa-4.0", "licensed under a creative commons attribution sharealike 4 0 international "
+                     "license"),
+    ("gpl-2.0", "this work is licensed under the gnu general public license version 2"),
 ]
+# Words that tell a license from its neighbours. Digits do so where the template has any.
+DIGITS = list("0123456789")
+TELLING = ["noncommercial", "non", "nc", "sharealike", "share", "sa", "noderivatives", "noderivs",
+           "derivatives", "nd", "lesser", "library", "affero"]
 
 
 def _gram(words: str, at: Column, size: int) -> Column:
@@ -90,14 +100,26 @@ def _notices(votes: DataFrame) -> DataFrame:
     key = ["doc_id", "same", "template"]
     order = Window.partitionBy(*key).orderBy("diagonal")
     apart = F.col("diagonal") - F.lag("diagonal").over(order) > NEAR_DIAGONALS
+    telling = F.array(*[F.lit("")] * len(PHRASES), *[
+        F.lit(" ".join(w for w in text.split() if w in TELLING + DIGITS)) for _, text in TEMPLATES])
     spans = votes.withColumn("_new", F.coalesce(apart, F.lit(True)).cast("int")).withColumn(
         "_notice", F.sum("_new").over(order)).groupBy(*key, "label", "grams", "_notice").agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("found")))).alias("n"),
-        (F.max("last") - F.min("first") + 1).alias("length"))
-    return spans.select("*", (F.col("n") / F.col("grams")).alias("share")).where(
+        (F.max("last") - F.min("first") + 1).alias("length"),
+        F.min_by("diagonal", "first").alias("start"),
+        (F.max_by("diagonal", "last") + F.col("grams") + GRAM_WORDS - 1).alias("end"))
+    return spans.select("*", (F.col("n") / F.col("grams")).alias("share"),
+                        F.get(telling, F.col("template")).alias("telling")).where(
         (F.col("share") >= LEAST_SHARE) & (F.col("length") <= 2 * F.col("grams") + GRAM_WORDS))
 
 
+def _agrees(notice: Column, marks: str) -> Column:
+    """Whether the telling words between start and end are those of the template."""
+    inside = F.filter(marks, lambda m: (m["at"] >= notice["start"]) & (m["at"] < notice["end"]) & (
+        notice["telling"].rlike("[0-9]") | ~m["word"].isin(DIGITS)))
+    return F.array_join(F.transform(inside, lambda m: m["word"]), " ") == notice["telling"]
+
+
 def scan_licenses(documents: DataFrame) -> DataFrame:
     """Per document ``n_words``, ``n_base`` (places of the phrases), ``first_word`` and
     ``last_word`` (their smallest and largest start), ``base_labels``, ``labels`` (also
@@ -111,23 +133,30 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
             F.lower(F.coalesce("text", F.lit(""))), NOT_WORD), "").alias("words"))
     votes = _matches(words)
     phrases = votes.where("phrase").select(
-        "doc_id", "same", "label", F.lit(1.0).alias("share"), F.col("diagonal").alias("place"))
+        "doc_id", "same", "label", F.col("diagonal").alias("place"), F.lit(None).alias("notice"))
     notices = _notices(votes.where("NOT phrase")).select(
-        "doc_id", "same", "label", "share", F.lit(None).cast("int").alias("place"))
-    labels = lambda column: F.array_join(F.array_sort(F.collect_set(column)), ",")
+        "doc_id", "same", F.lit(None).alias("label"), F.lit(None).alias("place"),
+        F.struct("label", "share", "start", "end", "telling").alias("notice"))
     found = phrases.union(notices).groupBy(
         F.col("doc_id").alias("_id"), F.col("same").alias("_same")).agg(
         F.count("place").alias("n_base"), F.min("place").cast("bigint").alias("first_word"),
-        F.max("place").cast("bigint").alias("last_word"),
-        labels(F.when(F.col("place").isNotNull(), F.col("label"))).alias("base_labels"),
-        labels(F.col("label")).alias("labels"), F.max("share").alias("score"))
-    counts = words.select("doc_id", "same", F.size("words").cast("bigint").alias("n_words"))
+        F.max("place").cast("bigint").alias("last_word"), F.collect_set("label").alias("_base"),
+        F.collect_list("notice").alias("_notices"))
+    marks = F.array_compact(F.transform("words", lambda w, i: F.when(
+        w.isin(TELLING + DIGITS), F.struct(i.alias("at"), w.alias("word")))))
+    counts = words.select(
+        "doc_id", "same", F.size("words").cast("bigint").alias("n_words"), marks.alias("_marks"))
     # null-safe, so that rows without an id keep what was found in them
     matched = counts["doc_id"].eqNullSafe(found["_id"]) & (counts["same"] == found["_same"])
-    return counts.join(found, matched, "left").select(
+    verified = counts.join(found, matched, "left").withColumn(
+        "_notices", F.filter("_notices", lambda n: _agrees(n, "_marks")))
+    labels = lambda names: F.coalesce(F.array_join(F.array_sort(F.array_distinct(names)), ","), F.lit(""))
+    return verified.select(
         "doc_id", "n_words", F.coalesce("n_base", F.lit(0)).cast("bigint").alias("n_base"),
-        "first_word", "last_word", F.coalesce("base_labels", F.lit("")).alias("base_labels"),
-        F.coalesce("labels", F.lit("")).alias("labels"), F.coalesce("score", F.lit(0.0)).alias("score"))
+        "first_word", "last_word", labels(F.col("_base")).alias("base_labels"),
+        labels(F.concat("_base", F.transform("_notices", lambda n: n["label"]))).alias("labels"),
+        F.when(F.col("n_base") > 0, 1.0).otherwise(F.coalesce(F.array_max(F.transform(
+            "_notices", lambda n: n["share"])), F.lit(0.0))).alias("score"))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
