@@ -4,7 +4,9 @@ E-mail and network addresses, card and telephone numbers are found by pattern. A
 look takes the tokens with a digit or an at sign as a chain, in which tokens that repeat
 or resemble each other are linked however far apart they stand. Loopy message passing lets
 linked tokens agree on a label, so a number that is written in full once is recognised
-where it is repeated in part. The field learns from what the patterns find in a sample.
+where it is repeated in part. Tokens without a link are labelled by what they look like,
+such as a card number that a pattern misses because another number stands before it. The
+field learns from what the patterns find in a sample.
 """
 
 from __future__ import annotations
@@ -21,10 +23,14 @@ from shelfmark.llm.texts import SPANS, map_texts, read_documents, span_columns
 KINDS = ["email", "ip", "card", "phone"]
 # Spans that only the field finds are of these kinds.
 LINKED_KINDS = [f"linked_{kind}" for kind in KINDS]
-# Documents to learn from (about so many) and the least probability of a linked span.
+# Documents to learn from (about so many) and the least probability of a span of the field.
 SAMPLE_DOCUMENTS = 20_000
 LEAST_PROBABILITY = 0.95
 ROUNDS = 8
+# No number has more digits, so neighbouring tokens with more are several numbers.
+MOST_DIGITS = 19
+# Pairs of similar tokens with the same label that are taken as seen before any document.
+AGREEING_PAIRS = 10
 
 _LOCAL = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -94,7 +100,8 @@ def _features(token: str) -> list[float]:
     return [1.0, "@" in token, token.count(".") == 3 and digits + 3 == len(token), token[0] == "+",
             digits == len(token), 12 <= digits <= 19, 7 <= digits <= 11, digits == 3, digits < 3,
             "-" in token and not letters, letters > 0, "=" in token or ":" in token,
-            letters > 0 and digits > 8]
+            letters > 0 and digits > 8,
+            digits == len(token) and 12 <= digits <= 19 and token.isascii() and _luhn(token)]
 
 
 def _similar(token: str) -> str | None:
@@ -143,7 +150,10 @@ def _links(names: list[str]) -> list[tuple[int, int]]:
 
 def fit_field(documents: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> Field:
     """Learns from about ``sample`` documents, chosen by a hash of ``doc_id``. Executors
-    reduce them to counts by features and by pairs of labels, which are few."""
+    reduce them to counts by features and by pairs of labels, which are few.
+
+    A token outside all patterns that resembles one inside may be the same number in part.
+    Its label is not known, so nothing is learnt from it."""
     share = min(1.0, sample / max(1, documents.count()))
     chosen = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
 
@@ -152,10 +162,13 @@ def fit_field(documents: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> Field:
             tokens = _tokens(text or "")
             names = [text[a:b] for a, b in tokens]
             labels = _token_labels(tokens, pattern_spans(text or ""))
+            keys = [_similar(n) for n in names]
+            matched = {key for key, label in zip(keys, labels) if label and key is not None}
+            known = [label > 0 or key not in matched for key, label in zip(keys, labels)]
             rows = [("token", "".join(str(int(x)) for x in _features(n)), label)
-                    for n, label in zip(names, labels)]
+                    for n, label, sure in zip(names, labels, known) if sure]
             for kind, pairs in (("chain", _neighbours(tokens)), ("skip", _links(names))):
-                rows += [(kind, str(labels[a]), labels[b]) for a, b in pairs]
+                rows += [(kind, str(labels[a]), labels[b]) for a, b in pairs if known[a] and known[b]]
             return ([dict(zip(("part", "seen", "label"), row)) for row in rows],)
 
         return lambda texts: [observe(text) for text in texts]
@@ -164,7 +177,7 @@ def fit_field(documents: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> Field:
     counts = seen.select(F.inline("rows")).groupBy("part", "seen", "label").agg(
         F.count(F.lit(1)).alias("n")).collect()
     size = len(KINDS) + 1
-    pairs = {part: np.ones((size, size)) for part in ("chain", "skip")}
+    pairs = {"chain": np.ones((size, size)), "skip": 1 + AGREEING_PAIRS * np.eye(size)}
     for r in counts:
         if r["part"] != "token":
             pairs[r["part"]][int(r["seen"]), r["label"]] += r["n"]
@@ -225,15 +238,25 @@ def find_spans(text: str | None, field: Field) -> list[tuple[int, int, int]]:
     spans = pattern_spans(text)
     tokens = _tokens(text)
     labels = _token_labels(tokens, spans)
-    # a token can only be found by its link to one that a pattern has found
-    if not spans or all(labels):
+    if all(labels):
         return spans
     names = [text[a:b] for a, b in tokens]
     likely = label_probabilities(field, tokens, names, labels)
-    linked = {k for link in _links(names) for k in link}
-    more = [(tokens[k][0], len(KINDS) + int(likely[k].argmax()) - 1, tokens[k][1])
-            for k in linked if not labels[k] and likely[k].argmax()
-            and likely[k].max() >= LEAST_PROBABILITY]
+    best = likely.argmax(axis=1)
+    close = set(_neighbours(tokens))
+    digits = [sum(map(str.isdigit, n)) for n in names]
+    # tokens side by side with the same label are one number, and the surest speaks for it
+    groups: list[list[int]] = []
+    for k in np.flatnonzero(best > 0).tolist():
+        if labels[k]:
+            continue
+        if groups and (groups[-1][-1], k) in close and best[k] == best[k - 1] and (
+                sum(digits[j] for j in groups[-1]) + digits[k] <= MOST_DIGITS):
+            groups[-1].append(k)
+        else:
+            groups.append([k])
+    more = [(tokens[g[0]][0], len(KINDS) + int(best[g[0]]) - 1, tokens[g[-1]][1])
+            for g in groups if likely[g].max() >= LEAST_PROBABILITY]
     return sorted(spans + more)
 
 
