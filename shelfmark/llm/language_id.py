@@ -61,13 +61,29 @@ def _weights(counts: dict[tuple[str, str], int], languages: list[str]):
     return rows, np.log(table / table.sum(axis=0)) if items else table
 
 
+def _shares(counts: dict[str, int], sample: int) -> dict[str, float]:
+    """The share of each language's documents to take, about ``sample`` in all. Rare
+    languages are taken whole, and what they leave of their part goes to the others."""
+    shares, left = {}, sample
+    for taken, (language, n) in enumerate(sorted(counts.items(), key=lambda x: x[1])):
+        part = min(n, left / (len(counts) - taken))
+        shares[language] = part / n
+        left -= part
+    return shares
+
+
 def fit_languages(documents: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> LanguageModel:
     """Learns from ``text`` and ``lang`` of documents that have both. Of more than
-    ``sample`` documents about so many are taken, chosen by a hash of ``doc_id``."""
+    ``sample`` documents about so many are taken, as evenly over the languages as their
+    documents allow, chosen by a hash of ``doc_id``."""
     labelled = documents.select("doc_id", "text", "lang").where(
         F.col("lang").isNotNull() & F.col("text").isNotNull())
-    share = min(1.0, sample / max(1, labelled.count()))
-    chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    # a row for each language
+    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    shares = documents.sparkSession.createDataFrame(
+        list(_shares(counts, sample).items()), "lang string, share double")
+    chosen = labelled.join(F.broadcast(shares), "lang").where(
+        F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < F.col("share") * (1 << 40))
     words = (chosen.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
              .where(F.col("word") != "").groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))
              .persist())
