@@ -16,14 +16,14 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.llm.texts import map_texts, read_documents
-from shelfmark.llm.tokens import ID_TYPE, WordEncoder, read_tokenizer
+from shelfmark.llm.texts import map_texts, once_per_worker, read_documents
+from shelfmark.llm.tokens import ID_TYPE, read_tokenizer, worker_encoder
 
 # Characters that the rolling hash covers (a power of two), and a chunk's mean length.
 WINDOW = 16
 CHUNK_CHARS = 1024
-# Chunks that a task keeps, about two kilobytes each.
-CHUNKS_KEPT = 50_000
+# Memory for the chunks a worker keeps, about.
+CHUNK_BYTES = 64_000_000
 _FACTOR = 0x9E3779B97F4A7C15
 
 
@@ -46,8 +46,15 @@ def chunk_ends(text: str) -> tuple[list[int], int]:
 
 class ChunkEncoder:
     def __init__(self, definition: str):
-        self.encoder = WordEncoder(definition)
+        self.encoder = worker_encoder(definition)
         self._chunks: dict[str, tuple[str, bytes | None, str]] = {}
+        self._bytes = 0
+        tokenizer = self.encoder.tokenizer
+        # this tokenizer decodes to its pieces, separated by spaces
+        self._pieces = [tokenizer.id_to_token(k) for k in range(tokenizer.get_vocab_size())]
+
+    def decode(self, ids: list[int]) -> str:
+        return " ".join(map(self._pieces.__getitem__, ids))
 
     def _chunk(self, chunk: str) -> tuple[str, bytes | None, str]:
         """The ids of the whole words of a chunk, and what stands before and after them.
@@ -60,19 +67,21 @@ class ChunkEncoder:
             head = "" if chunk[0].isspace() else words.pop(0)
             tail = "" if chunk[-1].isspace() else words.pop()
             found = head, self.encoder.words(words), tail
-            if len(self._chunks) >= CHUNKS_KEPT:
+            self._bytes += 2 * len(chunk) + len(found[1]) + 300
+            if self._bytes > CHUNK_BYTES:
                 self._chunks.clear()
+                self._bytes = 0
             self._chunks[chunk] = found
         return found
 
-    def encode(self, text: str | None, ends: list[int]) -> bytes:
+    def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
         lowered = text.lower()
         if len(lowered) != len(text) or not self.encoder.cuts_exactly(text, lowered):
             return self.encoder.whole(text)
         parts, joined, start = [], "", 0
-        for end in ends:
+        for end in chunk_ends(text)[0]:
             head, ids, tail = self._chunk(lowered[start:end])
             joined += head
             if ids is not None:
@@ -83,15 +92,12 @@ class ChunkEncoder:
 
 
 def _dealt(documents: DataFrame) -> DataFrame:
-    """Adds ``ends`` and brings documents with common chunks together. Partitions that
-    become too large, such as those of many copies, are split again by Spark."""
+    """Brings documents with common chunks together. Partitions that become too large,
+    such as those of many copies, are split again by Spark."""
     def start():
-        def cut(text):
-            return (text, *(chunk_ends(text) if text else ([], 0)))
-
-        return lambda texts: [cut(text) for text in texts]
+        return lambda texts: [(chunk_ends(text)[1] if text else 0,) for text in texts]
 
-    return map_texts(documents, start, "text string, ends array<int>, near bigint").hint(
+    return map_texts(documents, start, "near bigint", ["doc_id", "text"]).hint(
         "rebalance", F.col("near"))
 
 
@@ -103,21 +109,16 @@ def encode_documents(documents: DataFrame, definition: str) -> DataFrame:
 
 
 def _encoded(documents: DataFrame, definition: str, result: str, finish) -> DataFrame:
-    dealt = _dealt(documents).select("doc_id", F.struct("text", "ends").alias("text"))
-
     def start():
-        chunks = ChunkEncoder(definition)
-        tokenizer = chunks.encoder.tokenizer
-        # this tokenizer decodes to its pieces, separated by spaces
-        pieces = [tokenizer.id_to_token(k) for k in range(tokenizer.get_vocab_size())]
+        chunks = once_per_worker("chunks", definition, lambda: ChunkEncoder(definition))
 
-        def encode(row):
-            ids = np.frombuffer(chunks.encode(row["text"], row["ends"]), dtype=ID_TYPE).tolist()
-            return finish(ids, " ".join(map(pieces.__getitem__, ids)))
+        def encode(text):
+            ids = np.frombuffer(chunks.encode(text), dtype=ID_TYPE).tolist()
+            return finish(ids, chunks.decode(ids))
 
-        return lambda rows: [encode(row) for row in rows]
+        return lambda texts: [encode(text) for text in texts]
 
-    return map_texts(dealt, start, result)
+    return map_texts(_dealt(documents), start, result)
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:

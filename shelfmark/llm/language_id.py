@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfmark.llm.texts import map_texts, read_documents
+from shelfmark.llm.texts import map_texts, read_documents, row_hash
 
 # Documents to learn from (about so many; all if there are fewer).
 SAMPLE_DOCUMENTS = 6_000
@@ -83,16 +83,15 @@ def fit_languages(documents: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> Langu
     shares = documents.sparkSession.createDataFrame(
         list(_shares(counts, sample).items()), "lang string, share double")
     chosen = labelled.join(F.broadcast(shares), "lang").where(
-        F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < F.col("share") * (1 << 40))
+        F.pmod(row_hash(), F.lit(1 << 40)) < F.col("share") * (1 << 40))
     words = (chosen.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
              .where(F.col("word") != "").groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))
              .persist())
     bounded = F.concat(F.lit(" "), "word", F.lit(" "))
-    grams = words.select("lang", "n", bounded.alias("word"), F.explode(
-        F.lit(list(GRAM_SIZES))).alias("size")).where(
-        F.col("size") <= F.length("word")).select("lang", "n", F.explode(F.expr(
-            "transform(sequence(1, length(word) - size + 1), i -> substr(word, i, size))"))
-            .alias("gram")).where(F.col("gram") != " ")
+    # looking ahead finds overlapping n-grams in time linear in the word
+    grams = words.select("lang", "n", F.explode(F.concat(*[
+        F.regexp_extract_all(bounded, F.lit(f"(?=(.{{{size}}}))"), F.lit(1)) for size in GRAM_SIZES]))
+        .alias("gram")).where(F.col("gram") != " ")
     known = _most_frequent(words.where(F.col("n") > 1), "word", WORDS_PER_LANGUAGE)
     parts = _most_frequent(grams.groupBy("lang", "gram").agg(F.sum("n").alias("n")), "gram",
                            GRAMS_PER_LANGUAGE)
@@ -158,19 +157,16 @@ class _Scorer:
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel,
-                       keep: Sequence[str] = ("doc_id",), text: bool = False) -> DataFrame:
+                       keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """``doc_id, lang_pred, score``: the likeliest language of each whole text and its
     probability. ``und`` with score 0 stands for a null text, one without letters, and
     for every text if the model has learnt no language. Of equally likely languages the
-    first by name is taken. ``keep`` names columns to carry over; with ``text`` the text
-    is returned as well."""
+    first by name is taken. ``keep`` names columns to carry over."""
     def start():
         scorer = _Scorer(model)
-        if text:
-            return lambda texts: [(t, *scorer.predict(t)) for t in texts]
         return lambda texts: [scorer.predict(t) for t in texts]
 
-    return map_texts(documents, start, "text string, " * text + "lang_pred string, score double", keep)
+    return map_texts(documents, start, "lang_pred string, score double", keep)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

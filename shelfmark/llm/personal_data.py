@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.llm.texts import SPANS, map_texts, read_documents, span_columns
+from shelfmark.llm.texts import SPANS, map_texts, read_documents, row_hash, span_columns
 
 KINDS = ["email", "ip", "card", "phone"]
 # Spans that only the field finds are of these kinds.
@@ -155,7 +155,7 @@ def fit_field(documents: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> Field:
     A token outside all patterns that resembles one inside may be the same number in part.
     Its label is not known, so nothing is learnt from it."""
     share = min(1.0, sample / max(1, documents.count()))
-    chosen = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    chosen = documents.where(F.pmod(row_hash(), F.lit(1 << 20)) < int(share * (1 << 20)))
 
     def start():
         def observe(text):

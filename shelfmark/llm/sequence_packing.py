@@ -22,14 +22,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfmark.llm.texts import map_texts, read_documents
-from shelfmark.llm.tokens import WordEncoder, read_tokenizer
+from shelfmark.llm.texts import read_documents, text_runs
+from shelfmark.llm.tokens import read_tokenizer, worker_encoder
 from shelfmark.session import scratch_path
 
 SEQUENCE_TOKENS = 2048
 # Follows the last token of each document.
 END = (0).to_bytes(4, "little")
-PIECES = "array<struct<piece: int, start: bigint, length: bigint, ids: array<int>>>"
+# Blocks whose earlier counts are broadcast: at most one number for each length and block,
+# 50 MB in all. With more blocks the pieces are shuffled by block.
+BROADCAST_BLOCKS = 1500
 
 
 def token_pieces(documents: DataFrame, definition: str,
@@ -37,18 +39,30 @@ def token_pieces(documents: DataFrame, definition: str,
     """``doc_id, piece, start, length, ids``: each document's token ids and the end id,
     cut into pieces of ``most`` tokens, of which the last may be shorter. A null or empty
     text consists of the end id."""
-    def start():
-        encoder = WordEncoder(definition)
-
-        def cut(text):
-            ids = np.frombuffer(encoder.encode(text) + END, dtype="<i4")
-            return ([{"piece": at // most, "start": at, "length": len(ids[at:at + most]),
-                      "ids": ids[at:at + most]} for at in range(0, len(ids), most)],)
-
-        return lambda texts: [cut(text) for text in texts]
+    source = documents.select("doc_id", "text")
+    schema = StructType([source.schema["doc_id"], *StructType.fromDDL(
+        "piece int, start bigint, length bigint, ids array<int>").fields])
+    target = to_arrow_schema(schema)
 
-    return map_texts(documents, start, f"pieces {PIECES}").select(
-        "doc_id", F.inline("pieces"))
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = worker_encoder(definition)
+        for batch in batches:
+            for rows, texts in text_runs(batch, 1):
+                encoded = [encoder.encode(text) + END for text in texts]
+                tokens = np.array([len(ids) // len(END) for ids in encoded])
+                pieces = -(-tokens // most)
+                row = np.repeat(np.arange(len(texts)), pieces)
+                piece = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+                length = np.minimum(tokens[row] - piece * most, most)
+                ids = pa.ListArray.from_arrays(
+                    pa.array(np.concatenate([[0], np.cumsum(length)]), pa.int32()),
+                    pa.array(np.frombuffer(b"".join(encoded), dtype="<i4")),
+                    type=target.field("ids").type)
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column(0).take(pa.array(row)), pa.array(piece, pa.int32()),
+                     pa.array(piece * most), pa.array(length), ids], schema=target)
+
+    return source.mapInArrow(cut, schema)
 
 
 def _largest(lengths: np.ndarray, room: int) -> int | None:
@@ -147,9 +161,10 @@ def _stored(pieces: DataFrame) -> DataFrame:
     return pieces.sparkSession.read.schema(schema).parquet(path)
 
 
-def _numbered(stored: DataFrame) -> DataFrame:
+def _numbered(stored: DataFrame, n_blocks: int) -> DataFrame:
     """``number``: 0, 1, ... among all pieces of the same length, which is the number
-    within the block after those of earlier blocks. The ids are not shuffled for it."""
+    within the block after those of earlier blocks. Up to BROADCAST_BLOCKS blocks the ids
+    are not shuffled for it."""
     before = Window.partitionBy("length").orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1)
     earlier = stored.groupBy("length", "_block").agg(F.count(F.lit(1)).alias("_n")).select(
@@ -157,7 +172,9 @@ def _numbered(stored: DataFrame) -> DataFrame:
     # one row for each block, with at most one number for each length
     blocks = earlier.groupBy("_block").agg(F.map_from_entries(F.collect_list(
         F.struct("length", "_before"))).alias("_earlier"))
-    return stored.join(F.broadcast(blocks), "_block").withColumn(
+    if n_blocks <= BROADCAST_BLOCKS:
+        blocks = F.broadcast(blocks)
+    return stored.join(blocks, "_block").withColumn(
         "number", F.col("_nth") + F.element_at("_earlier", F.col("length"))).drop(
         "_block", "_nth", "_earlier")
 
@@ -172,10 +189,11 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """
     kept = _stored(pieces)
     # at most one row for each length up to the capacity
-    counts = {r["length"]: r["n"] for r in
-              kept.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
+    lengths = kept.groupBy("length").agg(
+        F.count(F.lit(1)).alias("n"), F.max("_block").alias("block")).collect()
+    counts = {r["length"]: r["n"] for r in lengths}
     places = _places(plan_layouts(counts, capacity))
-    numbered = _numbered(kept)
+    numbered = _numbered(kept, 1 + max((r["block"] for r in lengths), default=0))
     columns = pieces.columns
     schema = StructType([*numbered.drop("number").schema.fields, *StructType.fromDDL(
         "sequence_id bigint, offset bigint").fields])

@@ -10,13 +10,17 @@ composes) go to the tokenizer whole.
 
 from __future__ import annotations
 
+import json
 import os
 import struct
 from unicodedata import is_normalized
 
+from shelfmark.llm.texts import once_per_worker
+
 ID_TYPE = "<u4"
-# Words kept per task; about 200 bytes each. A full table is emptied and filled anew.
-MAX_WORDS = 600_000
+# Memory for the words a worker keeps, about. A full table is emptied and filled anew.
+WORD_BYTES = 64_000_000
+_ENTRY_BYTES = 220
 # Characters that end a run of letters and form one piece with each other.
 _TAIL = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 # White space for Python, ordinary characters for the tokenizer.
@@ -50,13 +54,15 @@ def load_tokenizer(definition: str):
 class WordEncoder(dict):
     """Maps a lower-case word to its ids, as little-endian 32-bit integers."""
 
-    def __init__(self, definition: str, max_words: int = MAX_WORDS):
+    def __init__(self, definition: str, most_bytes: int = WORD_BYTES):
         super().__init__()
         from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = load_tokenizer(definition)
         self._model = self.tokenizer.model
-        self._max_words = max_words
+        self._most_bytes, self._bytes = most_bytes, 0
+        # matched in the text as it stands, before it is put into lower case
+        self._special = [t["content"] for t in json.loads(definition).get("added_tokens", [])]
         # the byte-level alphabet keeps printable bytes and renames the others in order
         alphabet = set(ByteLevel.alphabet())
         plain = [chr(b) if chr(b) in alphabet else None for b in range(256)]
@@ -79,15 +85,19 @@ class WordEncoder(dict):
             if not word.isascii():
                 word = word.encode("utf-8").decode("latin-1").translate(self._letters)
             ids = _pack([t.id for t in self._model.tokenize(word)])
-        if len(self) >= self._max_words:
+        self._bytes += _ENTRY_BYTES + len(key) + len(ids)
+        if self._bytes > self._most_bytes:
             self.clear()
+            self._bytes = 0
         self[key] = ids
         return ids
 
-    @staticmethod
-    def cuts_exactly(text: str, lowered: str) -> bool:
-        """Whether the ids of a text are those of its words in lower case."""
-        return not ("Σ" in text or any(c in text for c in _SEPARATORS)) and (
+    def cuts_exactly(self, text: str, lowered: str) -> bool:
+        """Whether the ids of a text are those of its words in lower case. A special token
+        counts only as it is written, so texts that hold one in any letter case are left
+        to the tokenizer."""
+        return not ("Σ" in text or any(c in text for c in _SEPARATORS)
+                    or any(t in lowered for t in self._special)) and (
             is_normalized("NFC", text) and is_normalized("NFC", lowered))
 
     def words(self, words: list[str]) -> bytes:
@@ -99,3 +109,8 @@ class WordEncoder(dict):
             return b""
         lowered = text.lower()
         return self.words(lowered.split()) if self.cuts_exactly(text, lowered) else self.whole(text)
+
+
+def worker_encoder(definition: str) -> WordEncoder:
+    """The encoder of this Python worker, with the words it has met in earlier tasks."""
+    return once_per_worker("encoder", definition, lambda: WordEncoder(definition))

@@ -27,6 +27,7 @@ TURN = "<|{role}|>\n{text}\n<|end|>\n"
 
 
 class TurnModel(NamedTuple):
+    states: list[str]
     start: np.ndarray
     step: np.ndarray
     seen: dict[str, np.ndarray]
@@ -48,8 +49,8 @@ def _observe(lines: list[str]) -> list[tuple[int, str]]:
 
 def fit_turns(labelled: DataFrame) -> TurnModel:
     """Learns from transcripts (``doc_id``, ``text``) with ``states``, the state of each
-    line that holds text. Spark counts starts, steps and features; only counts of the most
-    frequent features are gathered."""
+    line that holds text. The roles are those that occur there. Spark counts starts, steps
+    and features; only counts of the most frequent features are gathered."""
     def start():
         def pairs(row):
             seen = [f for _, f in _observe((row["text"] or "").split("\n"))]
@@ -62,19 +63,22 @@ def fit_turns(labelled: DataFrame) -> TurnModel:
     source = labelled.select("doc_id", F.struct("text", "states").alias("text"))
     rows = map_texts(source, start, "rows array<struct<before: string, state: string, seen: string>>"
                      ).select(F.inline("rows"))
-    size = len(STATES)
+    # a row for each pair of states
+    pairs = rows.groupBy("before", "state").count().collect()
+    states = sorted({r["state"] for r in pairs}) or STATES
+    size = len(states)
     steps = np.full((size + 1, size), 0.1)
-    for r in rows.groupBy("before", "state").count().collect():
-        steps[STATES.index(r["before"]) if r["before"] else size, STATES.index(r["state"])] += r["count"]
+    for r in pairs:
+        steps[states.index(r["before"]) if r["before"] else size, states.index(r["state"])] += r["count"]
     counts = rows.groupBy("seen", "state").agg(F.count(F.lit(1)).alias("n"))
     order = Window.partitionBy("state").orderBy(F.desc("n"), "seen")
     kept = counts.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= MARKERS_KEPT)
     seen: dict[str, np.ndarray] = {}
     for r in kept.collect():
-        seen.setdefault(r["seen"], np.full(size, 0.1))[STATES.index(r["state"])] += r["n"]
+        seen.setdefault(r["seen"], np.full(size, 0.1))[states.index(r["state"])] += r["n"]
     total = sum(seen.values(), np.ones(size))
     steps = np.log(steps / steps.sum(axis=1, keepdims=True))
-    return TurnModel(steps[size], steps[:size], {k: np.log(v / total) for k, v in seen.items()},
+    return TurnModel(states, steps[size], steps[:size], {k: np.log(v / total) for k, v in seen.items()},
                      np.log(0.1 / total))
 
 
@@ -98,7 +102,7 @@ def _turns(text: str | None, model: TurnModel) -> list[dict[str, str]]:
     turns: list[tuple[str, list[str]]] = []
     after = 0
     for (k, feature), state in zip(seen, _viterbi(model, [f for _, f in seen])):
-        role, part = STATES[state].split(":")
+        role, part = model.states[state].rsplit(":", 1)
         if part == "first" or not turns or turns[-1][0] != role:
             marker = _MARKER.match(lines[k]) if feature[0] != "|" else None
             turns.append((role, [lines[k][marker.end():] if marker else lines[k]]))
