@@ -6,6 +6,8 @@ Each stage takes (spark, docs, data folder) and works on all that the one before
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,29 +20,33 @@ from shelfmark.session import scratch_path
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
-def _kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents that a verdict keeps; rows with a null ``doc_id`` have no verdict of
-    their own and stay."""
-    ids = verdicts.where("NOT kept").select("doc_id")
-    return docs.select(*COLUMNS).join(ids, "doc_id", "left_anti").select(*COLUMNS)
+def _kept(spark: SparkSession, docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that ``judge`` keeps. They are numbered and written first, and judged by that
+    number instead of ``doc_id``: rows may be repeated or lack an id."""
+    path = scratch_path(spark, "numbered")
+    docs.select(*COLUMNS, F.monotonically_increasing_id().alias("_row")).write.parquet(path)
+    rows = spark.read.parquet(path)
+    dropped = judge(rows.drop("doc_id").withColumnRenamed("_row", "doc_id")).where(
+        "NOT kept").select(F.col("doc_id").alias("_row"))
+    return rows.join(dropped, "_row", "left_anti").select(*COLUMNS)
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents in no known language and gives the others their language."""
     model = language_id.fit_languages(docs)
-    found = language_id.identify_languages(docs, model, keep=COLUMNS[:1] + COLUMNS[3:], text=True)
+    found = language_id.identify_languages(docs, model, [c for c in COLUMNS if c != "lang"])
     return found.where(F.col("lang_pred") != language_id.UNKNOWN).withColumnRenamed(
         "lang_pred", "lang").select(*COLUMNS)
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that fail the quality rules."""
-    return _kept(docs, quality_rules.judge(docs))
+    return _kept(spark, docs, quality_rules.judge)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates."""
-    return _kept(docs, near_duplicates.near_duplicates(docs))
+    """Keeps one document of each group of near duplicates, repeated rows included."""
+    return _kept(spark, docs, near_duplicates.near_duplicates)
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
