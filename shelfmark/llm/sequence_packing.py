@@ -32,20 +32,21 @@ END = (0).to_bytes(4, "little")
 # Blocks whose earlier counts are broadcast: at most one number for each length and block,
 # 50 MB in all. With more blocks the pieces are shuffled by block.
 BROADCAST_BLOCKS = 1500
+NUMBERS = "_block int, _nth bigint"
 
 
 def token_pieces(documents: DataFrame, definition: str,
                  most: int = SEQUENCE_TOKENS) -> DataFrame:
     """``doc_id, piece, start, length, ids``: each document's token ids and the end id,
     cut into pieces of ``most`` tokens, of which the last may be shorter. A null or empty
-    text consists of the end id."""
+    text consists of the end id. Two more columns number the pieces for ``pack``."""
     source = documents.select("doc_id", "text")
     schema = StructType([source.schema["doc_id"], *StructType.fromDDL(
-        "piece int, start bigint, length bigint, ids array<int>").fields])
+        f"piece int, start bigint, length bigint, ids array<int>, {NUMBERS}").fields])
     target = to_arrow_schema(schema)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = worker_encoder(definition)
+        encoder, number = worker_encoder(definition), _numbering()
         for batch in batches:
             for rows, texts in text_runs(batch, 1):
                 encoded = [encoder.encode(text) + END for text in texts]
@@ -60,11 +61,28 @@ def token_pieces(documents: DataFrame, definition: str,
                     type=target.field("ids").type)
                 yield pa.RecordBatch.from_arrays(
                     [rows.column(0).take(pa.array(row)), pa.array(piece, pa.int32()),
-                     pa.array(piece * most), pa.array(length), ids], schema=target)
+                     pa.array(piece * most), pa.array(length), ids, *number(length)], schema=target)
 
     return source.mapInArrow(cut, schema)
 
 
+def _numbering():
+    """For the lengths of each batch of a task: the number of the task, and 0, 1, ... among
+    its pieces of the same length."""
+    block, seen = TaskContext.get().partitionId(), Counter()
+
+    def number(lengths: np.ndarray) -> list[pa.Array]:
+        order = np.argsort(lengths, kind="stable")
+        values, first, counts = np.unique(lengths[order], return_index=True, return_counts=True)
+        before = np.array([seen[v] for v in values.tolist()], dtype=np.int64)
+        nth = np.empty(len(lengths), dtype=np.int64)
+        nth[order] = np.arange(len(lengths)) - np.repeat(first - before, counts)
+        seen.update(dict(zip(values.tolist(), counts.tolist())))
+        return [pa.array(np.full(len(lengths), block), pa.int32()), pa.array(nth)]
+
+    return number
+
+
 def _largest(lengths: np.ndarray, room: int) -> int | None:
     """The largest of the sorted lengths that fits."""
     at = np.searchsorted(lengths, room, "right")
@@ -141,23 +159,19 @@ def _places(layouts: list[tuple[list[int], int]]) -> dict[str, np.ndarray]:
 def _stored(pieces: DataFrame) -> DataFrame:
     """The pieces, written to the checkpoint folder and read again, with ``_block``, the
     task that wrote them, and ``_nth``: 0, 1, ... among its pieces of the same length."""
-    schema = StructType([*pieces.schema.fields, *StructType.fromDDL(
-        "_block int, _nth bigint").fields])
-    target = to_arrow_schema(schema)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, seen = TaskContext.get().partitionId(), Counter()
-        for batch in batches:
-            nth = []
-            for length in batch.column("length").to_pylist():
-                nth.append(seen[length])
-                seen[length] += 1
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array([block] * len(nth), pa.int32()),
-                 pa.array(nth, pa.int64())], schema=target)
+    schema, path = pieces.schema, scratch_path(pieces.sparkSession, "pieces")
+    if "_nth" not in pieces.columns:
+        schema = StructType([*schema.fields, *StructType.fromDDL(NUMBERS).fields])
+        target = to_arrow_schema(schema)
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            number = _numbering()
+            for batch in batches:
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.columns, *number(batch.column("length").to_numpy())], schema=target)
 
-    path = scratch_path(pieces.sparkSession, "pieces")
-    pieces.mapInArrow(count, schema).write.parquet(path)
+        pieces = pieces.mapInArrow(count, schema)
+    pieces.write.parquet(path)
     return pieces.sparkSession.read.schema(schema).parquet(path)
 
 
@@ -194,7 +208,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     counts = {r["length"]: r["n"] for r in lengths}
     places = _places(plan_layouts(counts, capacity))
     numbered = _numbered(kept, 1 + max((r["block"] for r in lengths), default=0))
-    columns = pieces.columns
+    columns = [c for c in pieces.columns if c not in ("_block", "_nth")]
     schema = StructType([*numbered.drop("number").schema.fields, *StructType.fromDDL(
         "sequence_id bigint, offset bigint").fields])
     target = to_arrow_schema(schema)
