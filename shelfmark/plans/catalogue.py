@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.operators import catalogue as C
+from shelfmark.operators.search_index import index_terms
 from shelfmark.sources.tables import read_catalog, read_readers
 
 # Parameters of the example page requests.
@@ -57,6 +58,11 @@ def resolve_related_books(spark: SparkSession, data_dir: str) -> DataFrame:
                       out.ref_id.alias("related_id"), "related_title")
 
 
+def build_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every term of every book by search field, the content of the search index."""
+    return index_terms(read_catalog(spark, data_dir))
+
+
 def duplicate_isbns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data check: isbns held by more than one catalogue book."""
     return C.duplicate_isbns(read_catalog(spark, data_dir))
@@ -111,3 +117,15 @@ DUPLICATE_ISBNS_SQL = """
 SELECT isbn, list_sort(list(book_id)) AS book_ids, count(*) AS books
 FROM book_catalog GROUP BY isbn HAVING count(*) >= 2
 """
+
+BUILD_SEARCH_INDEX_SQL = """
+SELECT 'ID' AS field, CAST(book_id AS VARCHAR) AS term, book_id FROM book_catalog
+UNION SELECT 'YEAR', CAST(year AS VARCHAR), book_id FROM book_catalog WHERE year IS NOT NULL
+UNION SELECT 'ISBN', isbn, book_id FROM book_catalog WHERE isbn IS NOT NULL
+UNION SELECT 'AUTHOR', author, book_id FROM book_catalog WHERE author IS NOT NULL
+UNION SELECT 'PUBLISHER', publisher, book_id FROM book_catalog WHERE publisher IS NOT NULL
+UNION SELECT * FROM (SELECT 'SUBJECT', unnest(subjects) AS term, book_id FROM book_catalog)
+      WHERE term IS NOT NULL
+UNION SELECT * FROM (SELECT 'TITLE', lower(unnest(regexp_split_to_array(title, '[^\\p{L}\\p{Nd}]+'))) AS term,
+                            book_id FROM book_catalog) WHERE term <> ''
+"""

@@ -30,6 +30,12 @@ BATCH_JOBS = {
     "full-import": jobs.full_import_job,
     "upsert-readers": jobs.upsert_readers_job,
     "evaluate-hybrid": jobs.evaluate_hybrid_job,
+    "daily-update": jobs.daily_update_job,
+    "import-raw-books": jobs.import_raw_books_job,
+    "build-allowlist": jobs.build_allowlist_job,
+    "build-search-index": jobs.build_search_index_job,
+    "recommend-for-new-readers": jobs.recommend_for_new_readers_job,
+    "update-neighbour-recommendations": jobs.update_neighbour_recommendations_job,
 }
 IMPORT_JOBS = {
     "import-books": jobs.import_books_job,
@@ -42,7 +48,7 @@ STREAM_JOBS = ["stream-dedupe", "stream-totals", "stream-hourly", "stream-apply"
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="shelfmark")
     parser.add_argument("job", choices=[*BATCH_JOBS, *IMPORT_JOBS,
-                                        "update-personal-recommendations", "tune-grid",
+                                        "update-personal-recommendations", "search", "tune-grid",
                                         "tune-random", *STREAM_JOBS])
     parser.add_argument("--data", required=True, help="folder of stored tables")
     parser.add_argument("--out", required=True, help="root of output tables and checkpoints")
@@ -52,6 +58,9 @@ def main(argv: list[str] | None = None) -> None:
                         "(default: consume what is available, then stop)")
     parser.add_argument("--mode", choices=["reject", "fail"], default="reject",
                         help="imports: quarantine bad lines, or fail before writing")
+    parser.add_argument("--field", default="TITLE", help="search: ID, ISBN, AUTHOR, PUBLISHER, "
+                        "YEAR, SUBJECT or TITLE")
+    parser.add_argument("--value", default="", help="search: the value to find")
     args = parser.parse_args(argv)
     spark = build_session(f"shelfmark-{args.job}", master=args.master)
     params = args.params or f"{args.out}/als_params"
@@ -59,6 +68,8 @@ def main(argv: list[str] | None = None) -> None:
         result = BATCH_JOBS[args.job](spark, args.data, args.out)
     elif args.job in IMPORT_JOBS:
         result = IMPORT_JOBS[args.job](spark, args.data, args.out, args.mode)
+    elif args.job == "search":
+        result = jobs.search_job(spark, args.data, args.out, args.field, args.value)
     elif args.job == "tune-random":
         result = jobs.tune_random_job(spark, args.data, args.out, params)
     elif args.job == "update-personal-recommendations":

@@ -17,21 +17,24 @@ from pyspark.sql import functions as F
 from shelfmark.operators import changes as CH
 from shelfmark.operators.factorisation import AlsParams, fit_als, predict_pairs
 from shelfmark.operators.knn import errors
+from shelfmark.operators.search_index import index_terms, laid_out, search
+from shelfmark.operators.topk import ranked_list
 from shelfmark.plans import imports as IM
 from shelfmark.plans.changes import increment_counts
 from shelfmark.plans.hybrid import evaluate_runs
 from shelfmark.plans.ratings import refresh_global_ratings
 from shelfmark.plans.recommendations import (
-    grid_search, random_search, refresh_personal_recommendations, split_ratings_per_user)
+    grid_search, random_search, refresh_personal_recommendations, split_ratings)
+from shelfmark.plans.recommenders import neighbour_lists, new_reader_lists
 from shelfmark.plans.similarity import refresh_may_also_like
 from shelfmark.plans.subjects import refresh_catalog, refresh_similar_books
 from shelfmark.sinks.params import load_parameters, save_parameters
 from shelfmark.sinks.versioned import (
-    append_version, committed_versions, quarantine_rows, read_current, update_fields,
-    write_version)
+    append_version, committed_versions, keep_step, quarantine_rows, read_current,
+    switch_together, switches, update_fields, write_version)
 from shelfmark.sources import imports as I
 from shelfmark.sources import lookups as L
-from shelfmark.sources.tables import read_table
+from shelfmark.sources.tables import read_allowlist, read_lines, read_table
 
 
 def current_table(spark: SparkSession, data_dir: str, out_root: str, name: str) -> DataFrame:
@@ -105,9 +108,66 @@ def export_descriptions_job(spark, data_dir, out_root, delimiter: str = "^") ->
                          options={"sep": delimiter, "header": "true"})
 
 
+def import_raw_books_job(spark, data_dir, out_root) -> str:
+    """A raw book delivery up to the catalogue: the lines get their subjects and are written
+    as UTF-8 text, in order, and that text is imported. Nothing is appended a second time
+    for the same delivery. Bad lines are quarantined by their place in the text."""
+    run = "raw-books-" + _content_id(spark, data_dir, ["raw_book_lines", "subject_answers"])
+    done = [v for v in committed_versions(spark, f"{out_root}/book_catalog") if v.endswith(run)]
+    if done:
+        return done[-1]
+    lines = L.enriched_lines(read_lines(spark, data_dir, "raw_book_lines"),
+                             read_table(spark, data_dir, "subject_answers"))
+    # the part files of a sorted table are named in its order
+    text = write_version(lines.orderBy("file_name", "line_no").select("line"),
+                         f"{out_root}/enriched_books", file_format="text", suffix=run)
+    catalog = current_table(spark, data_dir, out_root, "book_catalog")
+    last = catalog.agg(F.max("book_id")).first()[0] or 0
+    books = I.import_books(I.read_text_lines(spark, f"{out_root}/enriched_books/{text}"), first_id=last + 1)
+    quarantine_rows(books.rejects, f"{out_root}/quarantine/books", run)
+    return _append(catalog, IM.new_book_rows(books.rows), data_dir, out_root, "book_catalog", run)
+
+
+def build_allowlist_job(spark, data_dir, out_root) -> str:
+    """The isbns that the raw rating file names often enough, as text with one a line."""
+    isbns = I.frequent_isbns(read_lines(spark, data_dir, "rating_lines"))
+    return write_version(isbns.select("isbn"), f"{out_root}/isbn_allowlist", file_format="text")
+
+
+def build_search_index_job(spark, data_dir, out_root) -> str:
+    """A new version of the index that answers the searches of the current catalogue."""
+    terms = laid_out(index_terms(current_table(spark, data_dir, out_root, "book_catalog")))
+    return write_version(terms, f"{out_root}/search_index", partition_by=["field", "part"])
+
+
+def search_job(spark, data_dir, out_root, field: str, value: str) -> DataFrame:
+    """One search of the catalogue through the index."""
+    return search(read_current(spark, f"{out_root}/search_index"),
+                  current_table(spark, data_dir, out_root, "book_catalog"), field, value)
+
+
+def _write_lists(readers: DataFrame, lists: DataFrame, out_root: str) -> str:
+    """A new readers version with the listed books, in rank order, as personal
+    recommendations. Readers without a list keep theirs."""
+    new = ranked_list(lists, "user_id", "book_id", name="personal_recommendations")
+    return _publish(update_fields(readers, new, "user_id", ["personal_recommendations"]), out_root, "readers")
+
+
+def recommend_for_new_readers_job(spark, data_dir, out_root) -> str:
+    readers = current_table(spark, data_dir, out_root, "readers")
+    ratings = current_table(spark, data_dir, out_root, "book_ratings")
+    return _write_lists(readers, new_reader_lists(ratings, readers), out_root)
+
+
+def update_neighbour_recommendations_job(spark, data_dir, out_root) -> str:
+    readers = current_table(spark, data_dir, out_root, "readers")
+    ratings = current_table(spark, data_dir, out_root, "book_ratings")
+    return _write_lists(readers, neighbour_lists(ratings, readers), out_root)
+
+
 def enrich_subjects_job(spark, data_dir, out_root) -> str:
     """Enriched book lines as a UTF-8 text folder that the book import reads."""
-    lines = L.enrich_subjects(read_table(spark, data_dir, "raw_book_lines"),
+    lines = L.enrich_subjects(read_lines(spark, data_dir, "raw_book_lines"),
                               read_table(spark, data_dir, "subject_answers"))
     return write_version(lines.select("line"), f"{out_root}/enriched_books", file_format="text")
 
@@ -132,7 +192,7 @@ def tune_grid_job(spark, data_dir, out_root, params_path: str) -> DataFrame:
     """Grid search; saves the best candidate as the parameter file and reports the
     refitted best model's test RMSE beside the candidates."""
     current = load_parameters(spark, params_path)
-    parts = split_ratings_per_user(spark, data_dir)
+    parts = split_ratings(current_table(spark, data_dir, out_root, "book_ratings"))
     result = grid_search(parts, current)
     best = result.where("best").first()
     params = AlsParams(best["rank"], best["iterations"], best["reg"])
@@ -149,30 +209,22 @@ def tune_grid_job(spark, data_dir, out_root, params_path: str) -> DataFrame:
 def tune_random_job(spark, data_dir, out_root, params_path: str) -> DataFrame:
     """Random search from the current parameters; saves the best as the parameter file."""
     start = load_parameters(spark, params_path)
-    result = random_search(split_ratings_per_user(spark, data_dir), start)
+    result = random_search(split_ratings(current_table(spark, data_dir, out_root, "book_ratings")), start)
     best = result.where("accepted").orderBy(F.col("step").desc()).first()
     save_parameters(spark, params_path, AlsParams(best["rank"], start.iterations, best["reg"]))
     return result
 
 
-def _new_books(rows: DataFrame) -> DataFrame:
-    return rows.select(
-        *IM.BOOK_COLUMNS, F.array().cast("array<bigint>").alias("similar_books"),
-        F.array().cast("array<bigint>").alias("may_also_like"),
-        F.lit(0).alias("number_of_rates"), F.lit(None).cast("double").alias("global_rate"),
-        F.lit(None).cast("string").alias("description"))
-
-
 def import_books_job(spark, data_dir, out_root, mode: str = "reject") -> str:
     """Append the kept books of the book file to the catalogue (ids after the largest
     stored id). In fail mode a bad line raises before anything is written."""
     catalog = current_table(spark, data_dir, out_root, "book_catalog")
     last = catalog.agg(F.max("book_id")).first()[0] or 0
-    books = I.import_books(read_table(spark, data_dir, "book_lines"),
-                              read_table(spark, data_dir, "isbn_allowlist"), first_id=last + 1,
+    books = I.import_books(read_lines(spark, data_dir, "book_lines"),
+                              read_allowlist(spark, data_dir), first_id=last + 1,
                               mode=mode)
     quarantine_rows(books.rejects, f"{out_root}/quarantine/books", _stamp())
-    return _append(catalog, _new_books(books.rows), data_dir, out_root, "book_catalog",
+    return _append(catalog, IM.new_book_rows(books.rows), data_dir, out_root, "book_catalog",
                    "import-books")
 
 
@@ -181,7 +233,7 @@ def import_ratings_job(spark, data_dir, out_root, mode: str = "reject") -> str:
     appended by an earlier run over the same lines are not appended again."""
     catalog = current_table(spark, data_dir, out_root, "book_catalog")
     ratings = current_table(spark, data_dir, out_root, "book_ratings")
-    result = I.import_ratings(read_table(spark, data_dir, "rating_lines"), catalog, mode=mode)
+    result = I.import_ratings(read_lines(spark, data_dir, "rating_lines"), catalog, mode=mode)
     quarantine_rows(result.rejects, f"{out_root}/quarantine/ratings", _stamp())
     fresh = _new_ratings(spark, data_dir, result.rows, ratings)
     return _append(ratings, fresh, data_dir, out_root, "book_ratings", "import-ratings")
@@ -190,7 +242,7 @@ def import_ratings_job(spark, data_dir, out_root, mode: str = "reject") -> str:
 def import_users_job(spark, data_dir, out_root, mode: str = "reject") -> str:
     """Append the reader file's good lines to the readers table."""
     readers = current_table(spark, data_dir, out_root, "readers")
-    result = I.import_users(read_table(spark, data_dir, "user_lines"), mode=mode)
+    result = I.import_users(read_lines(spark, data_dir, "user_lines"), mode=mode)
     quarantine_rows(result.rejects, f"{out_root}/quarantine/users", _stamp())
     return _append(readers, result.rows, data_dir, out_root, "readers", "import-users")
 
@@ -198,7 +250,7 @@ def import_users_job(spark, data_dir, out_root, mode: str = "reject") -> str:
 def upsert_readers_job(spark, data_dir, out_root) -> str:
     """Merge the imported readers into the readers table by user id (new version)."""
     readers = current_table(spark, data_dir, out_root, "readers")
-    imported = I.import_users(read_table(spark, data_dir, "user_lines")).rows
+    imported = I.import_users(read_lines(spark, data_dir, "user_lines")).rows
     return _publish(I.upsert_readers(readers, imported), out_root, "readers")
 
 
@@ -216,7 +268,9 @@ def _content_id(spark, data_dir: str, names: list[str]) -> str:
     same names and sizes are another delivery."""
     parts = []
     for name in names:
-        lines = read_table(spark, data_dir, name)
+        lines = (read_allowlist(spark, data_dir) if name == "isbn_allowlist" else
+                 read_lines(spark, data_dir, name) if name.endswith("_lines") else
+                 read_table(spark, data_dir, name))
         parts.append(str(lines.agg(
             F.count(F.lit(1)), F.sum(F.xxhash64(*lines.columns).cast("decimal(38,0)"))).first()))
     return hashlib.sha256("|".join(parts).encode()).hexdigest()[:16]
@@ -248,25 +302,64 @@ def full_import_job(spark, data_dir, out_root) -> DataFrame:
     catalog = current_table(spark, data_dir, out_root, "book_catalog")
     if not done("book_catalog"):
         last = catalog.agg(F.max("book_id")).first()[0] or 0
-        books = I.import_books(read_table(spark, data_dir, "book_lines"),
-                                  read_table(spark, data_dir, "isbn_allowlist"), first_id=last + 1)
+        books = I.import_books(read_lines(spark, data_dir, "book_lines"),
+                                  read_allowlist(spark, data_dir), first_id=last + 1)
         quarantine_rows(books.rejects, f"{out_root}/quarantine/books", run)
-        _append(catalog, _new_books(books.rows), data_dir, out_root, "book_catalog", run)
+        _append(catalog, IM.new_book_rows(books.rows), data_dir, out_root, "book_catalog", run)
         written["books"] = books.rows.count()
         catalog = current_table(spark, data_dir, out_root, "book_catalog")
     if not done("book_ratings"):
         ratings = current_table(spark, data_dir, out_root, "book_ratings")
-        result = I.import_ratings(read_table(spark, data_dir, "rating_lines"), catalog)
+        result = I.import_ratings(read_lines(spark, data_dir, "rating_lines"), catalog)
         quarantine_rows(result.rejects, f"{out_root}/quarantine/ratings", run)
         fresh = _new_ratings(spark, data_dir, result.rows, ratings)
         _append(ratings, fresh, data_dir, out_root, "book_ratings", run)
         written["ratings"] = fresh.count()
     if not done("readers"):
         readers = current_table(spark, data_dir, out_root, "readers")
-        result = I.import_users(read_table(spark, data_dir, "user_lines"))
+        result = I.import_users(read_lines(spark, data_dir, "user_lines"))
         quarantine_rows(result.rejects, f"{out_root}/quarantine/users", run)
         _append(readers, result.rows.select(*readers.columns), data_dir, out_root, "readers", run)
         written["users"] = result.rows.count()
     appended = F.create_map(*[F.lit(x) for item in written.items() for x in item])
     return IM.full_import(spark, data_dir).withColumn(
         "written", appended[F.col("table_name")].cast("bigint"))
+
+
+def _day_changes(current: DataFrame, rows: DataFrame) -> DataFrame:
+    return current.unionByName(rows.select(*current.columns))
+
+
+def daily_update_job(spark, data_dir, out_root, params: AlsParams = AlsParams()) -> str:
+    """The service day: import the delivery, apply the rating changes, refresh the catalogue
+    and the readers' recommendations, then switch catalogue, ratings and readers together.
+
+    Every step is kept in a folder named after the content of the delivery. A restart goes on
+    after the last finished step, and a delivery that has been switched is not used again."""
+    run = "day-" + _content_id(spark, data_dir, [
+        "book_lines", "isbn_allowlist", "rating_lines", "user_lines", "rating_changes"])
+    done = [name for name in switches(spark, out_root) if name.startswith(run)]
+    if done:
+        return done[-1]
+
+    def step(table: str, name: str, rows: DataFrame) -> tuple[DataFrame, str]:
+        folder = keep_step(rows, f"{out_root}/{table}", f"{run}-{name}")
+        return spark.read.schema(rows.schema).parquet(f"{out_root}/{table}/{folder}"), folder
+
+    stored = {name: current_table(spark, data_dir, out_root, name)
+              for name in ("book_catalog", "book_ratings", "readers")}
+    delivery = IM.import_delivery(spark, data_dir, stored["book_catalog"])
+    changes = read_table(spark, data_dir, "rating_changes")
+    books, _ = step("book_catalog", "imported", IM.new_book_rows(delivery["books"].rows))
+    catalog = _day_changes(stored["book_catalog"], books)
+    fresh = _new_ratings(spark, data_dir, delivery["ratings"].rows, stored["book_ratings"])
+    ratings, ratings_folder = step("book_ratings", "changed", CH.apply_changes(
+        _day_changes(stored["book_ratings"], fresh), changes))
+    _, catalog_folder = step("book_catalog", "refreshed", refresh_catalog(catalog, ratings))
+    readers = _day_changes(stored["readers"], delivery["users"].rows)
+    _, readers_folder = step("readers", "refreshed", refresh_personal_recommendations(readers, ratings, params))
+    # a quarantine folder of its own for each run, so a restart adds nothing to it
+    for name, rejects in (*((n, d.rejects) for n, d in delivery.items()), ("changes", CH.rejected_changes(changes))):
+        keep_step(rejects, f"{out_root}/quarantine/day/{name}", run)
+    return switch_together(spark, out_root, {
+        "book_catalog": catalog_folder, "book_ratings": ratings_folder, "readers": readers_folder}, run)

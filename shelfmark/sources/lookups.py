@@ -29,19 +29,24 @@ def parse_subject_answers(answers: DataFrame) -> DataFrame:
         "isbn", "subjects", F.array_join("subjects", ",").alias("subjects_text"))
 
 
-def enrich_subjects(raw_lines: DataFrame, answers: DataFrame) -> DataFrame:
-    """Raw book lines (double-quoted fields joined by ``;``) enriched with the first
-    answer's subjects as a ninth ``^``-separated field.
+def enriched_lines(raw_lines: DataFrame, answers: DataFrame) -> DataFrame:
+    """``file_name, line_no, isbn, line``: raw book lines (double-quoted fields joined by
+    ``;``) enriched with the first answer's subjects as a ninth ``^``-separated field.
 
-    Identical lines count once; the isbn (first field) must be 10 characters long and
-    have an answer whose first document lists at least one subject."""
-    lines = raw_lines.select("line").distinct()
+    Identical lines count once, at their first place; the isbn (first field) must be 10
+    characters long and have an answer whose first document lists at least one subject."""
+    lines = raw_lines.groupBy("line").agg(F.min(F.struct("file_name", "line_no")).alias("_at"))
     isbn = F.regexp_replace(F.substring_index("line", '";', 1), '"', "")
-    keyed = lines.select(isbn.alias("isbn"), "line").where(F.length("isbn") == 10)
+    keyed = lines.select("_at.*", isbn.alias("isbn"), "line").where(F.length("isbn") == 10)
     subjects = parse_subject_answers(answers).where(F.size("subjects") > 0)
-    joined = keyed.join(subjects, "isbn")
     body = F.regexp_replace(F.replace(F.col("line"), F.lit('";"'), F.lit("^")), '"', "")
-    return joined.select("isbn", F.concat(body, F.lit("^"), F.col("subjects_text")).alias("line"))
+    return keyed.join(subjects, "isbn").select(
+        "file_name", "line_no", "isbn", F.concat(body, F.lit("^"), F.col("subjects_text")).alias("line"))
+
+
+def enrich_subjects(raw_lines: DataFrame, answers: DataFrame) -> DataFrame:
+    """``isbn, line`` of the enriched lines."""
+    return enriched_lines(raw_lines, answers).select("isbn", "line")
 
 
 def single_candidates(descriptions: DataFrame) -> DataFrame:

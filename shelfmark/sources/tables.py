@@ -12,6 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmark.sources.imports import read_text_lines
+
 BOOK_CATALOG_COLUMNS = [
     "book_id", "isbn", "title", "author", "year", "publisher", "image_s", "image_m",
     "image_l", "subjects", "similar_books", "may_also_like", "number_of_rates",
@@ -56,6 +58,22 @@ def read_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         "received_at")
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
+
+
 def read_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A raw import file stored as ``file_name, line_no, line`` rows."""
-    return read_table(spark, data_dir, name).select("file_name", "line_no", "line")
+    """The lines of an import file as ``file_name, line_no, line``: from the table
+    ``<name>.parquet``, or from the text files in the folder ``<name>``. Rating files are in
+    ISO-8859-1, so their lines are bytes."""
+    if _exists(spark, table_path(data_dir, name)):
+        return read_table(spark, data_dir, name).select("file_name", "line_no", "line")
+    return read_text_lines(spark, os.path.join(data_dir, name), as_bytes=name == "rating_lines")
+
+
+def read_allowlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Isbns that the book import accepts, from a table or from text with one a line."""
+    if _exists(spark, table_path(data_dir, "isbn_allowlist")):
+        return read_table(spark, data_dir, "isbn_allowlist").select("isbn")
+    return spark.read.text(os.path.join(data_dir, "isbn_allowlist")).withColumnRenamed("value", "isbn")
