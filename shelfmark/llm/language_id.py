@@ -27,7 +27,7 @@ GRAM_SIZES = (4, 3, 2, 1)
 UNKNOWN = "und"
 _WORD = re.compile(r"[^\W\d_]+")
 # Unseen words whose weights a task keeps.
-_UNSEEN_KEPT = 200_000
+_UNSEEN_KEPT = 60_000
 
 
 class LanguageModel(NamedTuple):

@@ -22,7 +22,7 @@ from shelfmark.sources.tables import read_table
 
 SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 # Texts are worked on in runs of about so many bytes, whatever the batch size is.
-RUN_BYTES = 4_000_000
+RUN_BYTES = 2_000_000
 # Where a Python worker keeps what outlives a task.
 _WORKER = "_shelfmark_worker"
 
@@ -49,6 +49,8 @@ def text_runs(batch: pa.RecordBatch, column: int) -> Iterator[tuple[pa.RecordBat
         part = batch.slice(start, end - start)
         yield part, part.column(column).to_pylist()
         start = end
+    # a worker lives on after its task, and its memory counts for the executor
+    pa.default_memory_pool().release_unused()
 
 
 def once_per_worker(name: str, key, make: Callable):
