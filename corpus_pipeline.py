@@ -15,17 +15,18 @@ from shelfmark.llm import (language_id, near_duplicates, personal_data, quality_
                            sequence_packing)
 from shelfmark.llm.texts import read_documents
 from shelfmark.llm.tokens import read_tokenizer
-from shelfmark.session import scratch_path
+from shelfmark.session import scratch_path, stored
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def _kept(spark: SparkSession, docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The rows that ``judge`` keeps. They are numbered and written first, and judged by that
-    number instead of ``doc_id``: rows may be repeated or lack an id."""
-    path = scratch_path(spark, "numbered")
-    docs.select(*COLUMNS, F.monotonically_increasing_id().alias("_row")).write.parquet(path)
-    rows = spark.read.parquet(path)
+    """The rows that ``judge`` keeps. Where a ``doc_id`` is repeated or null, it does not tell
+    the rows apart; they are then numbered, written and judged by their number."""
+    unclear = docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL")
+    if unclear.isEmpty():
+        return docs.select(*COLUMNS).join(judge(docs).where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(*COLUMNS)
+    rows = stored(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("_row")), "numbered")
     dropped = judge(rows.drop("doc_id").withColumnRenamed("_row", "doc_id")).where(
         "NOT kept").select(F.col("doc_id").alias("_row"))
     return rows.join(dropped, "_row", "left_anti").select(*COLUMNS)
