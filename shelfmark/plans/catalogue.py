@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.operators import catalogue as C
+from shelfmark.operators.merging import merge_books, merge_report, removed_ids
 from shelfmark.operators.search_index import index_terms
-from shelfmark.sources.tables import read_catalog, read_readers
+from shelfmark.sources.tables import read_catalog, read_ratings, read_readers
 
 # Parameters of the example page requests.
 FIELD_SEARCH = ("SUBJECT", "Mystery")
@@ -68,6 +69,16 @@ def duplicate_isbns(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.duplicate_isbns(read_catalog(spark, data_dir))
 
 
+def merge_duplicate_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every book that stays when rows with the same isbn are merged, with the ids that became
+    this book, its ratings and its redirected lists."""
+    catalog, ratings = read_catalog(spark, data_dir), read_ratings(spark, data_dir)
+    removed = removed_ids(catalog)
+    books = merge_books(catalog, ratings, read_readers(spark, data_dir), removed).catalog
+    return books.join(merge_report(catalog, ratings, removed), "book_id").select(
+        "book_id", "isbn", "merged_ids", "ratings", "similar_books", "may_also_like")
+
+
 SEARCH_BOOKS_BY_FIELD_SQL = """
 SELECT book_id, isbn, title, author, year, publisher FROM book_catalog
 WHERE list_contains(subjects, 'Mystery') ORDER BY book_id LIMIT 100
@@ -129,3 +140,23 @@ UNION SELECT * FROM (SELECT 'SUBJECT', unnest(subjects) AS term, book_id FROM bo
 UNION SELECT * FROM (SELECT 'TITLE', lower(unnest(regexp_split_to_array(title, '[^\\p{L}\\p{Nd}]+'))) AS term,
                             book_id FROM book_catalog) WHERE term <> ''
 """
+
+_REDIRECTED_SQL = """
+SELECT book_id, list(id ORDER BY place) AS ids FROM (
+  SELECT e.book_id, coalesce(m.kept, e.id) AS id, min(place) AS place
+  FROM (SELECT book_id, unnest({0}) AS id, generate_subscripts({0}, 1) AS place FROM book_catalog) e
+  LEFT JOIN m ON m.book_id = e.id WHERE e.id IS NOT NULL GROUP BY 1, 2)
+WHERE id <> book_id GROUP BY book_id
+"""
+
+MERGE_DUPLICATE_BOOKS_SQL = f"""
+WITH k AS (SELECT isbn, min(book_id) AS kept FROM book_catalog WHERE isbn <> '' GROUP BY isbn),
+m AS (SELECT c.book_id, coalesce(k.kept, c.book_id) AS kept FROM book_catalog c LEFT JOIN k USING (isbn)),
+i AS (SELECT kept AS book_id, list(book_id ORDER BY book_id) AS merged_ids FROM m GROUP BY kept),
+n AS (SELECT m.kept AS book_id, count(*) AS ratings FROM book_ratings r JOIN m USING (book_id) GROUP BY m.kept),
+s AS ({_REDIRECTED_SQL.format("similar_books")}), a AS ({_REDIRECTED_SQL.format("may_also_like")})
+SELECT i.book_id, c.isbn, i.merged_ids, coalesce(n.ratings, 0) AS ratings,
+       coalesce(s.ids, []) AS similar_books, coalesce(a.ids, []) AS may_also_like
+FROM i JOIN book_catalog c USING (book_id) LEFT JOIN n USING (book_id) LEFT JOIN s USING (book_id)
+LEFT JOIN a USING (book_id)
+"""

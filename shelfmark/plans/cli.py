@@ -36,6 +36,9 @@ BATCH_JOBS = {
     "build-search-index": jobs.build_search_index_job,
     "recommend-for-new-readers": jobs.recommend_for_new_readers_job,
     "update-neighbour-recommendations": jobs.update_neighbour_recommendations_job,
+    "fill-recommendation-pages": jobs.fill_recommendation_pages_job,
+    "merge-duplicate-books": jobs.merge_duplicate_books_job,
+    "recover-ratings": jobs.recover_ratings_job,
 }
 IMPORT_JOBS = {
     "import-books": jobs.import_books_job,

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from shelfmark.operators import changes as CH
 from shelfmark.operators.factorisation import AlsParams, fit_als, predict_pairs
 from shelfmark.operators.knn import errors
+from shelfmark.operators.merging import merge_books, removed_ids
 from shelfmark.operators.search_index import index_terms, laid_out, search
 from shelfmark.operators.topk import ranked_list
 from shelfmark.plans import imports as IM
@@ -25,7 +26,7 @@ from shelfmark.plans.hybrid import evaluate_runs
 from shelfmark.plans.ratings import refresh_global_ratings
 from shelfmark.plans.recommendations import (
     grid_search, random_search, refresh_personal_recommendations, split_ratings)
-from shelfmark.plans.recommenders import neighbour_lists, new_reader_lists
+from shelfmark.plans.recommenders import neighbour_lists, new_reader_lists, recommendation_pages
 from shelfmark.plans.similarity import refresh_may_also_like
 from shelfmark.plans.subjects import refresh_catalog, refresh_similar_books
 from shelfmark.sinks.params import load_parameters, save_parameters
@@ -165,6 +166,38 @@ def update_neighbour_recommendations_job(spark, data_dir, out_root) -> str:
     return _write_lists(readers, neighbour_lists(ratings, readers), out_root)
 
 
+def fill_recommendation_pages_job(spark, data_dir, out_root) -> str:
+    """A full recommendation page for every reader, written as one readers version."""
+    readers = current_table(spark, data_dir, out_root, "readers")
+    ratings = current_table(spark, data_dir, out_root, "book_ratings")
+    catalog = current_table(spark, data_dir, out_root, "book_catalog")
+    return _write_lists(readers, recommendation_pages(ratings, readers, catalog), out_root)
+
+
+def merge_duplicate_books_job(spark, data_dir, out_root) -> str:
+    """Merge books with the same isbn in catalogue, ratings and readers, and switch the three
+    tables together. A restart goes on after the last finished table."""
+    names = ["book_catalog", "book_ratings", "readers"]
+    before = [committed_versions(spark, f"{out_root}/{name}")[-1:] for name in names]
+    run = "merge-" + hashlib.sha256(repr(before).encode()).hexdigest()[:16]
+    catalog, ratings, readers = (current_table(spark, data_dir, out_root, name) for name in names)
+    merged = merge_books(catalog, ratings, readers, removed_ids(catalog))
+    return switch_together(spark, out_root, {
+        name: keep_step(rows, f"{out_root}/{name}", run) for name, rows in zip(names, merged)}, run)
+
+
+def recover_ratings_job(spark, data_dir, out_root) -> str:
+    """Append the delivered ratings whose isbn is only written in another way. Lines that an
+    earlier run or the rating import has stored are not stored again."""
+    catalog = current_table(spark, data_dir, out_root, "book_catalog")
+    ratings = current_table(spark, data_dir, out_root, "book_ratings")
+    found = I.recover_ratings(read_lines(spark, data_dir, "rating_lines"), catalog)
+    keep_step(found.rejects, f"{out_root}/quarantine/recovered", "recover-" + _content_id(
+        spark, data_dir, ["rating_lines"]))
+    return _append(ratings, _new_ratings(spark, data_dir, found.rows, ratings), data_dir, out_root,
+                   "book_ratings", "recover-ratings")
+
+
 def enrich_subjects_job(spark, data_dir, out_root) -> str:
     """Enriched book lines as a UTF-8 text folder that the book import reads."""
     lines = L.enrich_subjects(read_lines(spark, data_dir, "raw_book_lines"),
