@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 from collections import Counter, defaultdict
 
 import pytest
@@ -9,8 +10,10 @@ import pytest
 from shelfmark.operators import reader_lists as RL
 from shelfmark.operators.factorisation import AlsParams
 from shelfmark.operators.ratings import active_user_ratings
+from shelfmark.plans import jobs
 from shelfmark.plans import recommenders as RC
-from shelfmark.sources.tables import read_ratings, read_readers
+from shelfmark.sources.tables import read_catalog, read_ratings, read_readers
+from tests.helpers import rows_of
 
 
 @pytest.fixture(scope="module")
@@ -93,3 +96,19 @@ def test_comparison_of_recommenders(spark, ratings):
     train = {(r.user_id, r.book_id) for r in parts.where("part = 'train'").collect()}
     lists = RC.recommender_lists(parts.where("part = 'train'").drop("part"), params=AlsParams(3, 3, 0.1)).collect()
     assert not [r for r in lists if (r.user_id, r.book_id) in train]
+
+
+def test_every_reader_gets_a_full_page(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="pages-")
+    jobs.fill_recommendation_pages_job(spark, small_dir, out)
+    before = read_readers(spark, small_dir)
+    after = jobs.current_table(spark, small_dir, out, "readers")
+    fields = ["user_id", "location", "age", "email"]
+    assert rows_of(after, fields) == rows_of(before, fields)
+    books = {r.book_id for r in read_catalog(spark, small_dir).select("book_id").collect()}
+    rated = {(r.user_id, r.book_id) for r in read_ratings(spark, small_dir).collect()}
+    for r in after.collect():
+        page = r.personal_recommendations
+        left = len(books - {b for u, b in rated if u == r.user_id}) if len(page) < 5 else 5
+        assert len(page) == len(set(page)) == min(5, left)
+        assert set(page) <= books and not any((r.user_id, b) in rated for b in page)
