@@ -111,7 +111,7 @@ def nearest_vectors(vectors: DataFrame, k: int = 40, measure: str = "cosine",
                          "neighbour_id", "similarity")
 
 
-def _block_products(k: int, extra_col: str | None):
+def _block_products(k: int):
     def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
             return pd.DataFrame({"l": [], "r": [], "score": []})
@@ -119,13 +119,14 @@ def _block_products(k: int, extra_col: str | None):
         b = np.vstack(right["r_features"].to_numpy()).astype(np.float64)
         lid = left["id"].to_numpy(dtype=np.int64)
         rid = right["r_id"].to_numpy(dtype=np.int64)
-        extra = (left[extra_col].to_numpy(dtype=np.int64) if extra_col
-                 else np.zeros(len(lid), dtype=np.int64))
         scores = a @ b.T
         rounded = tie_keys(scores)
         out_l, out_r, out_s = [], [], []
-        for i in range(a.shape[0]):
-            order = np.lexsort((rid, -rounded[i]))[:k + int(extra[i])]
+        for i, left_out in enumerate(left["left_out"]):
+            if left_out is not None:
+                rounded[i, np.isin(rid, left_out)] = -np.inf
+            order = np.lexsort((rid, -rounded[i]))[:k]
+            order = order[rounded[i, order] > -np.inf]
             out_l.append(np.full(len(order), lid[i]))
             out_r.append(rid[order])
             out_s.append(scores[i, order])
@@ -135,34 +136,37 @@ def _block_products(k: int, extra_col: str | None):
 
 
 def top_products(left: DataFrame, right: DataFrame, k: int, left_id: str, right_id: str,
-                 extra_col: str | None = None, vec_col: str = "features",
+                 excluded: DataFrame | None = None, vec_col: str = "features",
                  block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """For each left vector, the right vectors with the largest dot products: the top
-    ``k`` (plus the left row's ``extra_col`` more, when given) per left id, as
-    ``<left_id>, <right_id>, predicted_rate``. Blocked like ``nearest_vectors``."""
+    """For each left vector, the ``k`` right vectors with the largest dot products, as
+    ``<left_id>, <right_id>, predicted_rate``. Blocked like ``nearest_vectors``.
+
+    Pairs in ``excluded`` (``left_id, right_id``) are passed over inside the blocks: each
+    block gets those of its own right vectors only, so a left vector with very many
+    excluded partners neither lengthens its lists nor travels with all of them."""
     n_left, n_right = left.count(), right.count()
     tasks = work_partitions(left.sparkSession)
     lb_count = block_count(n_left, block_rows, tasks)
     rb_count = block_count(n_right, block_rows, tasks)
-    extra = [F.col(extra_col).alias(extra_col)] if extra_col else []
-    l = left.select(F.col(left_id).alias("id"), F.col(vec_col).alias("features"), *extra)
-    r = right.select(F.col(right_id).alias("r_id"), F.col(vec_col).alias("r_features"))
+    l = left.select(F.col(left_id).alias("id"), F.col(vec_col).alias("features"))
+    r = right.select(F.col(right_id).cast("bigint").alias("r_id"), F.col(vec_col).alias("r_features"))
     lsel = l.select(F.pmod(F.xxhash64("id"), F.lit(lb_count)).cast("int").alias("lb"),
                     F.explode(F.sequence(F.lit(0), F.lit(rb_count - 1))).alias("rb"), "*")
     rsel = r.select(F.explode(F.sequence(F.lit(0), F.lit(lb_count - 1))).alias("r_lb"),
                     F.pmod(F.xxhash64("r_id"), F.lit(rb_count)).cast("int").alias("r_rb"), "*")
-    n_tasks = work_partitions(left.sparkSession)
-    lsel = lsel.repartition(n_tasks, "lb", "rb")
-    rsel = rsel.repartition(n_tasks, "r_lb", "r_rb")
+    if excluded is None:
+        lsel = lsel.withColumn("left_out", F.lit(None).cast("array<bigint>"))
+    else:
+        pairs = excluded.select(F.col(left_id).alias("id"), F.col(right_id).cast("bigint").alias("_r"))
+        lsel = lsel.join(pairs.groupBy(
+            "id", F.pmod(F.xxhash64("_r"), F.lit(rb_count)).cast("int").alias("rb")).agg(
+            F.collect_set("_r").alias("left_out")), ["id", "rb"], "left")
+    lsel = lsel.repartition(tasks, "lb", "rb")
+    rsel = rsel.repartition(tasks, "r_lb", "r_rb")
     out = (lsel.groupBy("lb", "rb").cogroup(rsel.groupBy("r_lb", "r_rb"))
-           .applyInPandas(_block_products(k, extra_col), "l bigint, r bigint, score double"))
-    allowed = l.select(F.col("id").alias("l"), (F.lit(k) + (F.col(extra_col) if extra_col else F.lit(0)))
-                       .alias("_keep"))
-    w = Window.partitionBy("l").orderBy(tie_key("score").desc(), F.col("r"))
-    ranked = out.join(allowed, "l").withColumn("_rank", F.row_number().over(w)).where(
-        F.col("_rank") <= F.col("_keep"))
-    return ranked.select(F.col("l").alias(left_id), F.col("r").alias(right_id),
-                         F.col("score").alias("predicted_rate"))
+           .applyInPandas(_block_products(k), "l bigint, r bigint, score double"))
+    return top_k(out, "l", "r", k).select(F.col("l").alias(left_id), F.col("r").alias(right_id),
+                                          F.col("score").alias("predicted_rate"))
 
 
 def _probe_cells(centroids: np.ndarray, sizes: np.ndarray, min_candidates: int, probes: int):

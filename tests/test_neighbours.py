@@ -45,16 +45,23 @@ def test_nearest_vectors_exact(spark, measure):
         assert [s for _, s in got[u]] == pytest.approx([s for _, s in expected[u]])
 
 
-def test_top_products_with_extra_candidates(spark):
-    users = spark.createDataFrame([(1, [1.0, 0.0], 1), (2, [0.0, 1.0], 0)],
-                                  "user_id long, features array<float>, _seen int")
+def test_top_products_pass_over_excluded_pairs(spark):
+    users = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0]), (3, [1.0, 0.0])],
+                                  "user_id long, features array<float>")
     items = spark.createDataFrame([(b, [float(b), float(10 - b)]) for b in range(1, 10)],
                                   "book_id long, features array<float>")
-    out = top_products(users, items, 2, "user_id", "book_id", extra_col="_seen", block_rows=2)
-    got = {}
-    for r in out.collect():
-        got.setdefault(r.user_id, set()).add(r.book_id)
-    assert got == {1: {9, 8, 7}, 2: {1, 2}}
+    # reader 1 has two of the best, one of them twice, and an unknown book; reader 3 has all but one
+    excluded = spark.createDataFrame([(1, 9), (1, 9), (1, 7), (1, 99)] + [(3, b) for b in range(2, 10)],
+                                     "user_id long, book_id int")
+
+    def lists(**options):
+        got = {}
+        for r in top_products(users, items, 2, "user_id", "book_id", block_rows=2, **options).collect():
+            got.setdefault(r.user_id, set()).add(r.book_id)
+        return got
+
+    assert lists() == {1: {9, 8}, 2: {1, 2}, 3: {9, 8}}
+    assert lists(excluded=excluded) == {1: {8, 6}, 2: {1, 2}, 3: {1}}
 
 
 @pytest.fixture(scope="module")
