@@ -125,8 +125,11 @@ def top_matches(queries: DataFrame, candidates: DataFrame, top: int = TOP) -> Da
     n_blocks = blocks(candidates.count(), BLOCK_ROWS)
     n_groups = blocks(queries.count(), BLOCK_QUERIES)
     size = F.size("values").alias("size")
+    # block and part have one type on both sides: equal numbers of different types are dealt
+    # to different tasks
     rows = candidates.select(
-        "vec_id", "values", size, F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).alias("block"),
+        "vec_id", "values", size,
+        F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).cast("int").alias("block"),
         F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1))).alias("part"))
     asked = queries.dropDuplicates(["vec_id"]).select(
         "vec_id", "values", size, F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("block"),
