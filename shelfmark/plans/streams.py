@@ -16,12 +16,13 @@ CHANGE_COLUMNS = ["change_id", "op", "rating_id", "user_id", "book_id", "rate",
                   "received_at"]
 
 
-def change_source(spark: SparkSession, data_dir: str) -> DataFrame:
+def change_source(spark: SparkSession, data_dir: str,
+                  bytes_per_batch: int | None = ST.BATCH_BYTES) -> DataFrame:
     """The stored change log of ``data_dir``, one file or a folder of them, as a file
     stream. A stream reads folders only, or else a pattern, which this path is made."""
     schema = read_changes(spark, data_dir).schema
-    return ST.change_stream(spark, f"{data_dir}/rating_changes.parque[t]", schema).select(
-        *CHANGE_COLUMNS)
+    return ST.change_stream(spark, f"{data_dir}/rating_changes.parque[t]", schema,
+                            bytes_per_batch).select(*CHANGE_COLUMNS)
 
 
 def stream_dedupe_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +46,7 @@ def stream_hourly_rating_activity(spark: SparkSession, data_dir: str) -> DataFra
     the watermark has not closed because no later change arrived, are computed by the
     same aggregation over the same unique non-late changes."""
     paths = ST.StreamPaths(scratch_path(spark, "stream-hourly"))
-    ST.run_hourly_activity(change_source(spark, data_dir), paths)
+    ST.run_hourly_activity(change_source(spark, data_dir, None), paths)
     closed = spark.read.parquet(paths.table("windows"))
     unique = read_changes(spark, data_dir).dropDuplicates(["change_id"]).where(~ST.is_late())
     last = unique.agg((F.max("changed_at") - F.expr(f"INTERVAL {ST.LATE_AFTER}")).alias("_mark"))

@@ -3,8 +3,9 @@
 The log is read as a file stream; new files are new micro-batches. Files may come in any
 order, so every job drops redelivered copies by ``change_id`` alone, without a watermark:
 the ids seen stay in the state store, across micro-batches and restarts, and no change is
-dropped for being old. Only the hourly windows need files in order of time, as a window is
-written once; a file that comes too late for them is an error.
+dropped for being old. The hourly windows are written once, when they can no longer change, so
+they take all files that wait in one micro-batch, in whatever order these are; a file that
+arrives after its windows were written is an error.
 
 Every job has its own checkpoint folder, so a restarted job resumes where it stopped:
 sinks are either Spark's exactly-once file sink, or ``foreachBatch`` writers that make
@@ -26,6 +27,7 @@ from shelfmark.sinks.versioned import committed_versions, quarantine_rows, write
 
 LATE_AFTER = "2 hours"
 WINDOW = "1 hour"
+BATCH_BYTES = 256 << 20
 
 
 @dataclass(frozen=True)
@@ -41,10 +43,14 @@ class StreamPaths:
         return f"{self.root}/{name}"
 
 
-def change_stream(spark: SparkSession, source: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """The change log files under ``source`` as a stream."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source))
+def change_stream(spark: SparkSession, source: str, schema,
+                  bytes_per_batch: int | None = BATCH_BYTES) -> DataFrame:
+    """The change log files under ``source`` as a stream. Every micro-batch visits the whole
+    state, so it takes as many files as ``bytes_per_batch`` allow, or all that wait if None."""
+    reader = spark.readStream.schema(schema)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+    return reader.parquet(source)
 
 
 def deduplicated(changes: DataFrame) -> DataFrame:
@@ -111,9 +117,10 @@ def run_hourly_activity(changes: DataFrame, paths: StreamPaths,
     """Two queries. Late changes (received more than two hours after they happened) are
     deduplicated and appended to the ``late`` table. The others are deduplicated and counted per
     event-time hour and op under a two-hour watermark on ``changed_at`` in append mode,
-    so a window is written once, when it can no longer change. In a log that arrives in
-    ``received_at`` order no such change is behind that watermark; if one is, because its
-    file came out of order, the job raises an error instead of losing it."""
+    so a window is written once, when it can no longer change. The watermark moves between
+    micro-batches: files read in one of them may come in any order. If a change is behind
+    the watermark, because its file came in a later micro-batch than newer ones, the job
+    raises an error instead of losing it."""
     late = _trigger(deduplicated(changes.where(is_late())).writeStream.format("parquet")
                     .option("checkpointLocation", paths.checkpoint + "-late")
                     .option("path", paths.table("late")).outputMode("append"), every).start()

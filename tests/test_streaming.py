@@ -92,5 +92,15 @@ def test_hourly_windows_need_files_in_order(spark, small_dir, parts):
     hourly = duckdb_query(small_dir, streams.STREAM_HOURLY_RATING_ACTIVITY_SQL)
     assert_same_rows(streams.stream_hourly_rating_activity(spark, parts["forward"]), hourly,
                      list(hourly.columns))
+    assert_same_rows(streams.stream_hourly_rating_activity(spark, parts["backward"]), hourly,
+                     list(hourly.columns))
+    # one file a micro-batch: the newest closes the windows of all others
+    one_by_one = streams.change_source(spark, parts["backward"], 1)
     with pytest.raises(RuntimeError, match="in order"):
-        streams.stream_hourly_rating_activity(spark, parts["backward"])
+        ST.run_hourly_activity(one_by_one, ST.StreamPaths(scratch_path(spark, "one-by-one")))
+
+
+def test_waiting_files_are_read_together(spark, parts):
+    paths = ST.StreamPaths(scratch_path(spark, "together"))
+    query = ST.run_book_totals(streams.change_source(spark, parts["backward"]), paths)
+    assert sum(progress.numInputRows > 0 for progress in query.recentProgress) == 1
