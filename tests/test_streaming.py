@@ -104,3 +104,9 @@ def test_waiting_files_are_read_together(spark, parts):
     paths = ST.StreamPaths(scratch_path(spark, "together"))
     query = ST.run_book_totals(streams.change_source(spark, parts["backward"]), paths)
     assert sum(progress.numInputRows > 0 for progress in query.recentProgress) == 1
+
+
+def test_waiting_files_are_deduplicated_together(spark, parts):
+    paths = ST.StreamPaths(scratch_path(spark, "dedupe-together"))
+    query = ST.run_dedupe(streams.change_source(spark, parts["forward"]), paths)
+    assert sum(progress.numInputRows > 0 for progress in query.recentProgress) == 1
