@@ -2,14 +2,13 @@
 
 All-pairs similarity is quadratic, so it is computed as blocked matrix products rather
 than a row-level cross join. Vectors are normalised once in Spark (Pearson: centred
-first), users are hashed into ``B`` blocks, and every (left block, right block) pair is
+first), both sides are hashed into blocks, and every (left block, right block) pair is
 one cogroup task that multiplies the two blocks with numpy and keeps only each left
-user's best ``k`` candidates of that right block. Only ``n * k * B`` candidate rows
-reach the shuffle (instead of ``n^2`` pairs), and a final window keeps each user's
-global top ``k``. ``B`` follows from the number of vectors and ``block_rows`` so that a
-task holds two blocks of at most about ``block_rows`` vectors each. Vectors of
-different length are never paired (the dimension is part of the block key), nor are
-vectors of zero norm (or zero variance for Pearson).
+vector's best ``k`` candidates of that right block. A final window keeps the global top
+``k``. Every vector travels once for each block of the other side, so blocks are as large
+as a task's memory allows (``BLOCK_VALUES``), and products are made a few rows at a time.
+Vectors of different length are never paired (the dimension is part of the block key), nor
+are vectors of zero norm (or zero variance for Pearson).
 """
 
 from __future__ import annotations
@@ -17,138 +16,206 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.operators.topk import tie_key, tie_keys, top_k
 from shelfmark.session import work_partitions
 
-DEFAULT_BLOCK_ROWS = 2048
+# Vector components of one block (32 MB), and scores that a task holds at a time.
+BLOCK_VALUES = 1 << 22
+CHUNK_SCORES = 1 << 22
 # k-means iterations for the approximate search; cell quality only moves the probe
 # count, which is chosen from the measured recall, never the recall itself
 KMEANS_ITERATIONS = 20
 NEIGHBOUR_SCHEMA = "user_id bigint, neighbour_id bigint, similarity double"
 
 
-def block_count(n: int, block_rows: int, tasks: int) -> int:
-    """Blocks per side: enough that a block holds at most ``block_rows`` vectors, and
-    at least enough that the block pairs (blocks^2) give every task work."""
-    return max(1, math.ceil(n / block_rows), math.ceil(math.sqrt(tasks)))
+def block_grid(n_left: int, n_right: int, block_rows: int, tasks: int) -> tuple[int, int]:
+    """Blocks of the left and of the right side: at most about ``block_rows`` vectors in
+    each, and enough pairs of blocks to give every task work. The smaller side is cut into
+    fewer blocks, as the other side is copied for each of them."""
+    left = max(1, math.ceil(n_left / block_rows), round(math.sqrt(tasks * n_left / max(1, n_right))))
+    return left, max(1, math.ceil(n_right / block_rows), math.ceil(tasks / left))
 
 
-def _sum(arr):
-    return F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x)
+def _grid_partitions(groups: int, tasks: int) -> int:
+    """Enough partitions that few of them get two pairs of blocks."""
+    return max(tasks, min(4 * groups, 2000))
+
+
+def _scaled(centre: bool):
+    def run(batches):
+        for batch in batches:
+            vectors = batch["v"]
+            size = pc.list_value_length(vectors).to_numpy()
+            flat = pc.list_flatten(vectors).to_numpy(zero_copy_only=False)
+            row = np.repeat(np.arange(len(size)), size)
+            if centre:
+                flat = flat - (np.bincount(row, flat, len(size)) / size)[row]
+            norm = np.sqrt(np.bincount(row, flat * flat, len(size)))
+            kept = (norm > 0) & (norm < np.inf)
+            unit = flat[kept[row]] / norm[row[kept[row]]]
+            ends = np.concatenate([[0], np.cumsum(size[kept])]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [batch["id"].filter(pa.array(kept)), pa.array(size[kept], "int32"),
+                 pa.ListArray.from_arrays(ends, unit)], ["id", "dim", "unit"])
+    return run
 
 
 def normalised(vectors: DataFrame, id_col: str, vec_col: str, centre: bool) -> DataFrame:
     """``id, dim, unit`` with the vector as doubles scaled to unit length (centred on
-    its own component mean first when ``centre``); zero vectors are dropped."""
-    v = F.transform(F.col(vec_col), lambda x: x.cast("double"))
-    df = vectors.select(F.col(id_col).alias("id"), v.alias("v")).where(F.size("v") > 0)
-    if centre:
-        df = df.select("id", "v", (_sum(F.col("v")) / F.size("v")).alias("_mean")).select(
-            "id", F.transform("v", lambda x: x - F.col("_mean")).alias("v"))
-    norm = F.sqrt(_sum(F.transform("v", lambda x: x * x)))
-    df = df.select("id", "v", norm.alias("norm")).where(F.col("norm") > 0)
-    return df.select("id", F.size("v").alias("dim"),
-                     F.transform("v", lambda x: x / F.col("norm")).alias("unit"))
-
-
-def _block_top(k: int, exclude_self: bool):
-    def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        if left.empty or right.empty:
-            return pd.DataFrame({"user_id": [], "neighbour_id": [], "similarity": []})
-        a = np.vstack(left["unit"].to_numpy())
-        b = np.vstack(right["r_unit"].to_numpy())
-        lid = left["id"].to_numpy(dtype=np.int64)
-        rid = right["r_id"].to_numpy(dtype=np.int64)
-        scores = a @ b.T
-        valid = np.ones_like(scores, dtype=bool)
-        if exclude_self:
-            valid &= lid[:, None] != rid[None, :]
-        keep = min(k, b.shape[0])
-        rounded = np.where(valid, tie_keys(scores), -np.inf)
-        out_u, out_v, out_s = [], [], []
-        for i in range(a.shape[0]):
-            order = np.lexsort((rid, -rounded[i]))[:keep]
-            order = order[valid[i, order]]
-            out_u.append(np.full(len(order), lid[i]))
-            out_v.append(rid[order])
-            out_s.append(scores[i, order])
-        return pd.DataFrame({"user_id": np.concatenate(out_u), "neighbour_id": np.concatenate(out_v),
-                             "similarity": np.concatenate(out_s)})
+    its own component mean first when ``centre``); vectors of zero length or with missing
+    components are dropped."""
+    rows = vectors.select(F.col(id_col).cast("bigint").alias("id"), F.col(vec_col).cast("array<double>").alias("v"))
+    return rows.where(F.size("v") > 0).mapInArrow(_scaled(centre), "id bigint, dim int, unit array<double>")
+
+
+def _matrix(column: pa.ChunkedArray) -> np.ndarray:
+    flat = pc.list_flatten(column).to_numpy().astype(np.float64, copy=False)
+    return flat.reshape(len(column), -1)
+
+
+def _first_of_each(groups: np.ndarray, n: int) -> np.ndarray:
+    """Marks the first ``n`` entries of every run of equal values in sorted ``groups``."""
+    return np.arange(len(groups)) - np.searchsorted(groups, groups) < n
+
+
+def _floors(scores: np.ndarray, k: int) -> np.ndarray:
+    """Per row a value, little below its k-th largest, that at least ``k`` scores reach."""
+    groups = 16 * k
+    if scores.shape[1] >= 2 * groups:  # maxima of groups stand for their scores
+        whole = scores.shape[1] // groups * groups
+        scores = scores[:, :whole].reshape(len(scores), -1, groups).max(axis=1)
+    if scores.shape[1] <= k:
+        return np.full((len(scores), 1), -np.inf)
+    kth = np.partition(scores, -k, axis=1)[:, -k, None]
+    return kth - np.abs(kth) * 1e-10  # ties are equal in 12 digits
+
+
+def _largest(a: np.ndarray, b: np.ndarray, b_ids: np.ndarray, k: int,
+             barred: tuple[np.ndarray, np.ndarray]):
+    """``row, column, score`` of the ``k`` largest products of every row of ``a`` with the rows
+    of ``b``, ties to the smaller id. The pairs ``barred`` (rows ascending, columns) are left out."""
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    step = max(1, CHUNK_SCORES // max(1, len(b)))
+    for start in range(0, len(a), step):
+        scores = a[start:start + step] @ b.T
+        out = slice(*np.searchsorted(barred[0], [start, start + len(scores)]))
+        scores[barred[0][out] - start, barred[1][out]] = -np.inf
+        row, column = np.divmod(np.flatnonzero(scores >= _floors(scores, k)), len(b))
+        score = scores[row, column]
+        order = np.lexsort((b_ids[column], -tie_keys(score), row))
+        order = order[_first_of_each(row[order], k)]
+        order = order[score[order] > -np.inf]
+        found.append((row[order] + start, column[order], score[order]))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def _barred_pairs(rows: np.ndarray, ids: np.ndarray, b_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs (row, id) as rows and columns, where ``b_ids`` are the ids of the columns."""
+    order = np.argsort(b_ids, kind="stable")
+    first = np.searchsorted(b_ids, ids, "left", order)
+    count = np.searchsorted(b_ids, ids, "right", order) - first
+    nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    return np.repeat(rows, count), order[np.repeat(first, count) + nth]
+
+
+def _block_top(k: int):
+    def run(left: pa.Table, right: pa.Table) -> pa.Table:
+        if not len(left) or not len(right):
+            return pa.table({"user_id": pa.array([], "int64"), "neighbour_id": pa.array([], "int64"),
+                             "similarity": pa.array([], "double")})
+        ids, others, b = left["id"].to_numpy(), right["r_id"].to_numpy(), _matrix(right["r_unit"])
+        # of equal vectors only the smallest ids can be listed
+        kind = np.unique(b, axis=0, return_inverse=True)[1].ravel()
+        order = np.lexsort((others, kind))
+        kept = order[_first_of_each(kind[order], k + 1)]
+        others, b = others[kept], b[kept]
+        row, column, score = _largest(_matrix(left["unit"]), b, others, k,
+                                      _barred_pairs(np.arange(len(ids)), ids, others))
+        return pa.table({"user_id": ids[row], "neighbour_id": others[column], "similarity": score})
     return run
 
 
+def _block_rows(units: DataFrame, vec_col: str, block_rows: int | None) -> tuple[int, int]:
+    """The number of vectors, and how many of them make a block."""
+    n, dim = units.agg(F.count(F.lit(1)), F.max(F.size(vec_col))).first()
+    return n, block_rows or max(1, BLOCK_VALUES // max(1, dim or 1))
+
+
 def nearest_vectors(vectors: DataFrame, k: int = 40, measure: str = "cosine",
                     id_col: str = "user_id", vec_col: str = "features",
-                    block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                    block_rows: int | None = None) -> DataFrame:
     """For each vector, the ``k`` most similar other vectors:
     ``user_id, rank, neighbour_id, similarity`` (rank 1 = most similar; ties in the
     rounded similarity go to the smaller id)."""
     if measure not in ("cosine", "pearson"):
         raise ValueError(f"unknown measure {measure!r}")
     units = normalised(vectors, id_col, vec_col, centre=(measure == "pearson"))
-    n = units.count()
-    blocks = block_count(n, block_rows, work_partitions(vectors.sparkSession))
-    block = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
-    others = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    left = units.select("dim", block.alias("lb"), others.alias("rb"), "id", "unit")
+    n, rows = _block_rows(units, "unit", block_rows)
+    tasks = work_partitions(vectors.sparkSession)
+    lefts, rights = block_grid(n, n, rows, tasks)
+    parts = _grid_partitions(lefts * rights, tasks)
+
+    def block(blocks: int):
+        return F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
+
+    def every(blocks: int):
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+    left = units.select("dim", block(lefts).alias("lb"), every(rights).alias("rb"), "id", "unit")
     # the right side gets its own column names: a cogroup of two projections of one
     # DataFrame must not share attribute names, or one side loses its columns
-    right = units.select(F.col("dim").alias("r_dim"), others.alias("r_lb"),
-                         block.alias("r_rb"), F.col("id").alias("r_id"),
+    right = units.select(F.col("dim").alias("r_dim"), every(lefts).alias("r_lb"),
+                         block(rights).alias("r_rb"), F.col("id").alias("r_id"),
                          F.col("unit").alias("r_unit"))
-    n_tasks = work_partitions(vectors.sparkSession)
-    left = left.repartition(n_tasks, "dim", "lb", "rb")
-    right = right.repartition(n_tasks, "r_dim", "r_lb", "r_rb")
+    left = left.repartition(parts, "dim", "lb", "rb")
+    right = right.repartition(parts, "r_dim", "r_lb", "r_rb")
     candidates = (left.groupBy("dim", "lb", "rb")
                   .cogroup(right.groupBy("r_dim", "r_lb", "r_rb"))
-                  .applyInPandas(_block_top(k, exclude_self=True), NEIGHBOUR_SCHEMA))
-    ranked = top_k(candidates, "user_id", "neighbour_id", k, score="similarity")
+                  .applyInArrow(_block_top(k), NEIGHBOUR_SCHEMA))
+    return _ranked(candidates, k, tasks)
+
+
+def _ranked(candidates: DataFrame, k: int, tasks: int) -> DataFrame:
+    # each task has one list a vector, which a limit before the shuffle could not shorten
+    ranked = top_k(candidates.repartition(tasks, "user_id"), "user_id", "neighbour_id", k,
+                   score="similarity")
     return ranked.select("user_id", F.col("rank").cast("int").alias("rank"),
                          "neighbour_id", "similarity")
 
 
 def _block_products(k: int):
-    def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        if left.empty or right.empty:
-            return pd.DataFrame({"l": [], "r": [], "score": []})
-        a = np.vstack(left["features"].to_numpy()).astype(np.float64)
-        b = np.vstack(right["r_features"].to_numpy()).astype(np.float64)
-        lid = left["id"].to_numpy(dtype=np.int64)
-        rid = right["r_id"].to_numpy(dtype=np.int64)
-        scores = a @ b.T
-        rounded = tie_keys(scores)
-        out_l, out_r, out_s = [], [], []
-        for i, left_out in enumerate(left["left_out"]):
-            if left_out is not None:
-                rounded[i, np.isin(rid, left_out)] = -np.inf
-            order = np.lexsort((rid, -rounded[i]))[:k]
-            order = order[rounded[i, order] > -np.inf]
-            out_l.append(np.full(len(order), lid[i]))
-            out_r.append(rid[order])
-            out_s.append(scores[i, order])
-        return pd.DataFrame({"l": np.concatenate(out_l), "r": np.concatenate(out_r),
-                             "score": np.concatenate(out_s)})
+    def run(left: pa.Table, right: pa.Table) -> pa.Table:
+        if not len(left) or not len(right):
+            return pa.table({"l": pa.array([], "int64"), "r": pa.array([], "int64"),
+                             "score": pa.array([], "double")})
+        ids, others = left["id"].to_numpy(), right["r_id"].to_numpy()
+        out = left["left_out"].combine_chunks()
+        barred = _barred_pairs(pc.list_parent_indices(out).to_numpy(), pc.list_flatten(out).to_numpy(), others)
+        row, column, score = _largest(_matrix(left["features"]), _matrix(right["r_features"]), others, k, barred)
+        return pa.table({"l": ids[row], "r": others[column], "score": score})
     return run
 
 
 def top_products(left: DataFrame, right: DataFrame, k: int, left_id: str, right_id: str,
                  excluded: DataFrame | None = None, vec_col: str = "features",
-                 block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                 block_rows: int | None = None) -> DataFrame:
     """For each left vector, the ``k`` right vectors with the largest dot products, as
     ``<left_id>, <right_id>, predicted_rate``. Blocked like ``nearest_vectors``.
 
     Pairs in ``excluded`` (``left_id, right_id``) are passed over inside the blocks: each
     block gets those of its own right vectors only, so a left vector with very many
     excluded partners neither lengthens its lists nor travels with all of them."""
-    n_left, n_right = left.count(), right.count()
+    n_left, left_rows = _block_rows(left, vec_col, block_rows)
+    n_right, right_rows = _block_rows(right, vec_col, block_rows)
     tasks = work_partitions(left.sparkSession)
-    lb_count = block_count(n_left, block_rows, tasks)
-    rb_count = block_count(n_right, block_rows, tasks)
-    l = left.select(F.col(left_id).alias("id"), F.col(vec_col).alias("features"))
+    lb_count, rb_count = block_grid(n_left, n_right, min(left_rows, right_rows), tasks)
+    parts = _grid_partitions(lb_count * rb_count, tasks)
+    l = left.select(F.col(left_id).cast("bigint").alias("id"), F.col(vec_col).alias("features"))
     r = right.select(F.col(right_id).cast("bigint").alias("r_id"), F.col(vec_col).alias("r_features"))
     lsel = l.select(F.pmod(F.xxhash64("id"), F.lit(lb_count)).cast("int").alias("lb"),
                     F.explode(F.sequence(F.lit(0), F.lit(rb_count - 1))).alias("rb"), "*")
@@ -161,32 +228,53 @@ def top_products(left: DataFrame, right: DataFrame, k: int, left_id: str, right_
         lsel = lsel.join(pairs.groupBy(
             "id", F.pmod(F.xxhash64("_r"), F.lit(rb_count)).cast("int").alias("rb")).agg(
             F.collect_set("_r").alias("left_out")), ["id", "rb"], "left")
-    lsel = lsel.repartition(tasks, "lb", "rb")
-    rsel = rsel.repartition(tasks, "r_lb", "r_rb")
+    lsel = lsel.repartition(parts, "lb", "rb")
+    rsel = rsel.repartition(parts, "r_lb", "r_rb")
     out = (lsel.groupBy("lb", "rb").cogroup(rsel.groupBy("r_lb", "r_rb"))
-           .applyInPandas(_block_products(k), "l bigint, r bigint, score double"))
-    return top_k(out, "l", "r", k).select(F.col("l").alias(left_id), F.col("r").alias(right_id),
+           .applyInArrow(_block_products(k), "l bigint, r bigint, score double"))
+    return top_k(out.repartition(tasks, "l"), "l", "r", k).select(F.col("l").alias(left_id), F.col("r").alias(right_id),
                                           F.col("score").alias("predicted_rate"))
 
 
-def _probe_cells(centroids: np.ndarray, sizes: np.ndarray, min_candidates: int, probes: int):
-    """For each vector, the cells to search: the ``probes`` cells of the most similar
-    centroids, and more in the same order until they hold ``min_candidates`` vectors."""
-    def run(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            a = np.vstack(pdf["unit"].to_numpy())
-            order = np.argsort(-(a @ centroids.T), axis=1, kind="stable")
-            ids, cells = [], []
-            for row_id, row in zip(pdf["id"].to_numpy(), order):
-                cumulative = np.cumsum(sizes[row])
-                count = max(probes, int(np.searchsorted(cumulative, min_candidates)) + 1)
-                chosen = row[:min(count, len(row))]
-                ids.extend([row_id] * len(chosen))
-                cells.extend(chosen.tolist())
-            yield pd.DataFrame({"id": np.array(ids, dtype=np.int64),
-                                "cell": np.array(cells, dtype=np.int32)})
+def _probed(a: np.ndarray, centres: np.ndarray, sizes: np.ndarray, least: int, probes: int) -> np.ndarray:
+    """Marks for each vector the cells to search: the ``probes`` cells of the most similar
+    centroids, and more in the same order until they hold ``least`` vectors."""
+    order = np.argsort(-(a @ centres.T), axis=1, kind="stable")
+    before = np.cumsum(sizes[order], axis=1) - sizes[order]
+    marks = np.zeros(order.shape, dtype=bool)
+    np.put_along_axis(marks, order, (np.arange(len(centres)) < probes) | (before < least), axis=1)
+    return marks
+
+
+def _cell_top(k: int, centres: np.ndarray, sizes: np.ndarray, probes: int):
+    """The best ``k`` right vectors of the cells that each left vector searches."""
+    def run(left: pa.Table, right: pa.Table) -> pa.Table:
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        if len(left) and len(right):
+            right = right.sort_by([("r_cell", "ascending"), ("r_id", "ascending")])
+            a, ids, b, others = (_matrix(left["unit"]), left["id"].to_numpy(), _matrix(right["r_unit"]),
+                                 right["r_id"].to_numpy())
+            bounds = np.searchsorted(right["r_cell"].to_numpy(), np.arange(len(centres) + 1))
+            step = max(1, CHUNK_SCORES // max(len(centres), int(np.diff(bounds).max()), 8 * k))
+            for start in range(0, len(a), step):
+                own, q = ids[start:start + step], a[start:start + step]
+                marks = _probed(q, centres, sizes, k + 1, probes)
+                best, who = np.full((len(q), k), -np.inf), np.zeros((len(q), k), dtype=np.int64)
+                for cell in np.flatnonzero(np.diff(bounds)):
+                    members = slice(bounds[cell], bounds[cell + 1])
+                    rows = np.flatnonzero(marks[:, cell])
+                    scores = q[rows] @ b[members].T
+                    scores[own[rows, None] == others[members]] = -np.inf
+                    better = scores.max(axis=1, initial=-np.inf) > best[rows].min(axis=1)
+                    rows, scores = rows[better], scores[better]
+                    both = np.hstack([best[rows], scores])
+                    names = np.hstack([who[rows], np.broadcast_to(others[members], scores.shape)])
+                    top = np.argpartition(both, -k, axis=1)[:, -k:]
+                    best[rows] = np.take_along_axis(both, top, axis=1)
+                    who[rows] = np.take_along_axis(names, top, axis=1)
+                row, place = np.nonzero(best > -np.inf)
+                found.append((own[row], who[row, place], best[row, place]))
+        return pa.table(dict(zip(("user_id", "neighbour_id", "similarity"), map(np.concatenate, zip(*found)))))
     return run
 
 
@@ -226,7 +314,7 @@ def _probes_for_recall(spark, part: DataFrame, members: DataFrame, centres: np.n
 def approx_nearest_vectors(vectors: DataFrame, k: int = 40, id_col: str = "user_id",
                            vec_col: str = "features", cells: int | None = None,
                            recall_target: float = 0.93, sample_size: int = 256,
-                           seed: int = 42, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                           seed: int = 42, block_rows: int | None = None) -> DataFrame:
     """Approximate cosine top-k for very many vectors (same columns as
     ``nearest_vectors``; every listed similarity is exact, a list may miss some true
     neighbours).
@@ -235,9 +323,9 @@ def approx_nearest_vectors(vectors: DataFrame, k: int = 40, id_col: str = "user_
     number of cells each vector searches (the cells of its most similar centroids) is
     the smallest that reaches ``recall_target`` on a sample of vectors whose exact
     neighbours are computed, so the stated recall holds however clustered the vectors
-    are; every vector searches at least enough cells to hold k other vectors. Cells are
-    searched with the blocked products of the exact search, big and popular cells split
-    into blocks of about ``block_rows`` on both sides. The measured sample recall and
+    are; every vector searches at least enough cells to hold k other vectors. Vectors are
+    dealt to blocks as in the exact search, and the cells are searched inside the blocks, so
+    a vector travels once for each block and not for each cell it searches. The measured sample recall and
     probe count are attached as the DataFrame's ``sample_recall`` / ``probes``
     attributes."""
     from pyspark.ml.clustering import KMeans
@@ -261,29 +349,19 @@ def approx_nearest_vectors(vectors: DataFrame, k: int = 40, id_col: str = "user_
         probes, recall = _probes_for_recall(spark, part, members, centres, k, recall_target,
                                             sample_size, seed)
         stats.append((int(dim), probes, recall))
-        cell_lists = part.mapInPandas(_probe_cells(centres, sizes, k + 1, probes), "id long, cell int")
-        queries = cell_lists.join(part, "id")
-        q_per_cell = queries.groupBy("cell").agg(F.count(F.lit(1)).alias("_q"))
-        cell_blocks = members.groupBy("cell").agg(F.count(F.lit(1)).alias("_m")).join(
-            q_per_cell, "cell").select(
-            "cell", F.ceil(F.col("_q") / block_rows).cast("int").alias("_qb"),
-            F.ceil(F.col("_m") / block_rows).cast("int").alias("_mb"))
-        left = queries.join(cell_blocks, "cell").select(
-            "cell", F.pmod(F.xxhash64("id"), F.col("_qb")).cast("int").alias("qb"),
-            F.explode(F.sequence(F.lit(0), F.col("_mb") - 1)).alias("mb"), "id", "unit")
-        right = members.join(cell_blocks, "cell").select(
-            F.col("cell").alias("r_cell"),
-            F.explode(F.sequence(F.lit(0), F.col("_qb") - 1)).alias("r_qb"),
-            F.pmod(F.xxhash64("id"), F.col("_mb")).cast("int").alias("r_mb"),
-            F.col("id").alias("r_id"), F.col("unit").alias("r_unit"))
-        n_tasks = work_partitions(spark)
-        left = left.repartition(n_tasks, "cell", "qb", "mb")
-        right = right.repartition(n_tasks, "r_cell", "r_qb", "r_mb")
-        found = (left.groupBy("cell", "qb", "mb").cogroup(right.groupBy("r_cell", "r_qb", "r_mb"))
-                 .applyInPandas(_block_top(k, exclude_self=True), NEIGHBOUR_SCHEMA))
+        tasks = work_partitions(spark)
+        lefts, rights = block_grid(n, n, block_rows or max(1, BLOCK_VALUES // dim), tasks)
+        parts = _grid_partitions(lefts * rights, tasks)
+        left = part.select(F.pmod(F.xxhash64("id"), F.lit(lefts)).cast("int").alias("lb"),
+                           F.explode(F.sequence(F.lit(0), F.lit(rights - 1))).alias("rb"), "id", "unit")
+        right = members.select(F.explode(F.sequence(F.lit(0), F.lit(lefts - 1))).alias("r_lb"),
+                               F.pmod(F.xxhash64("id"), F.lit(rights)).cast("int").alias("r_rb"),
+                               F.col("cell").alias("r_cell"), F.col("id").alias("r_id"),
+                               F.col("unit").alias("r_unit"))
+        found = (left.repartition(parts, "lb", "rb").groupBy("lb", "rb")
+                 .cogroup(right.repartition(parts, "r_lb", "r_rb").groupBy("r_lb", "r_rb"))
+                 .applyInArrow(_cell_top(k, centres, sizes, probes), NEIGHBOUR_SCHEMA))
         out = found if out is None else out.unionByName(found)
-    ranked = top_k(out, "user_id", "neighbour_id", k, score="similarity")
-    result = ranked.select("user_id", F.col("rank").cast("int").alias("rank"),
-                           "neighbour_id", "similarity")
+    result = _ranked(out, k, work_partitions(spark))
     result.sample_stats = stats
     return result

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from shelfmark.operators import knn
-from shelfmark.operators.vectors import nearest_vectors, top_products
+from shelfmark.operators.vectors import approx_nearest_vectors, block_grid, nearest_vectors, top_products
 
 
 def _brute(vectors, k, centre=False):
@@ -64,6 +64,32 @@ def test_top_products_pass_over_excluded_pairs(spark):
     assert lists(excluded=excluded) == {1: {8, 6}, 2: {1, 2}, 3: {1}}
 
 
+def test_vectors_travel_to_few_blocks():
+    """100,000 vectors are copied for a few blocks only, a few queries make no more of them."""
+    assert block_grid(100_000, 100_000, 65_536, 12) == (3, 4)
+    assert block_grid(256, 100_000, 65_536, 12) == (1, 12)
+
+
+def test_equal_vectors_and_long_lists(spark):
+    """Copies of one vector list the smallest other ids, also where a block has very many scores."""
+    df = spark.range(3000).selectExpr("id as user_id", "if(id % 3 = 0, array(1f, 0f), array(cast(id as float), 1f)) as features")
+    near = nearest_vectors(df, k=3).where("user_id in (0, 3, 2997)").orderBy("user_id", "rank").collect()
+    assert [r.neighbour_id for r in near] == [3, 6, 9, 0, 6, 9, 0, 3, 6]
+
+
+def test_approximate_lists_find_most_neighbours(spark):
+    rng = np.random.default_rng(5)
+    vectors = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(400, 4)))]
+    df = spark.createDataFrame(vectors, "user_id long, features array<double>")
+    got = {}
+    for r in approx_nearest_vectors(df, k=10, block_rows=150).collect():
+        got.setdefault(r.user_id, {})[r.neighbour_id] = r.similarity
+    exact = {u: dict(near) for u, near in _brute(vectors, 10).items()}
+    assert all(len(near) == 10 and u not in near for u, near in got.items()) and len(got) == 400
+    assert np.mean([len(got[u].keys() & exact[u].keys()) / 10 for u in exact]) >= 0.9
+    assert all(s == pytest.approx(exact[u][v]) for u in exact for v, s in got[u].items() if v in exact[u])
+
+
 @pytest.fixture(scope="module")
 def fixture_rows(spark):
     rows = [(1, 60, 5.0), (1, 61, 9.0), (1, 50, 7.0), (2, 50, 4.0), (2, 62, 6.0), (3, 50, 8.0)]
