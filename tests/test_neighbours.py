@@ -112,6 +112,14 @@ def test_predictions_on_fixture(spark, fixture_rows, fixture_neighbours):
     assert knn.predict(fixture_rows, fixture_neighbours, "zscore", targets).count() == 0
 
 
+def test_only_wanted_books_are_summed(spark, fixture_neighbours):
+    """A neighbour's two rates of one book both count; books nobody asked for never appear."""
+    rows = spark.createDataFrame([(1, 50, 7.0), (2, 50, 4.0), (2, 50, 6.0), (2, 62, 8.0), (3, 62, 8.0)],
+                                 "user_id long, book_id long, rate double")
+    sums = knn.neighbour_sums(rows, fixture_neighbours, rows.select("user_id", "book_id")).collect()
+    assert [(r.user_id, r.book_id, r.n, r.sum_s, r.sum_sr, r.sum_sc) for r in sums] == [(1, 50, 2, 1.0, 5.0, -1.0)]
+
+
 def test_errors_count_duplicate_truth(spark):
     truth = spark.createDataFrame([(1, 1, 4.0), (1, 1, 6.0)], "user_id long, book_id long, rate double")
     pred = spark.createDataFrame([(1, 1, 5.0)], "user_id long, book_id long, prediction double")
