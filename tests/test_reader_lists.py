@@ -112,3 +112,19 @@ def test_every_reader_gets_a_full_page(spark, small_dir):
         left = len(books - {b for u, b in rated if u == r.user_id}) if len(page) < 5 else 5
         assert len(page) == len(set(page)) == min(5, left)
         assert set(page) <= books and not any((r.user_id, b) in rated for b in page)
+
+
+def test_subject_profile_is_summed_in_more_tasks_for_more_ratings(spark, ratings, monkeypatch):
+    subjects = {b: ["all", f"s{b % 3}", f"s{b % 3}"][:b % 4] for b in range(20)}
+    catalog = spark.createDataFrame(list(subjects.items()), "book_id bigint, subjects array<string>")
+    rows = {tuple(r) for r in ratings.where("rate <> 0").collect()}
+    rates = defaultdict(list)
+    for user, book, rate in rows:
+        for subject in set(subjects.get(book, [])):
+            rates[user, subject].append(rate)
+    own = Counter(user for user, _, _ in rows)
+    monkeypatch.setattr(RC, "TASK_RATINGS", 10)
+    profile = RC.subject_profile(ratings, catalog)
+    assert profile.rdd.getNumPartitions() == ratings.count() // 10 + 1
+    assert rows_of(profile, profile.columns) == rows_of(
+        [(u, s, len(r), len(r) / own[u], sum(r) / len(r)) for (u, s), r in rates.items()], profile.columns)
