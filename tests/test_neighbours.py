@@ -6,7 +6,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from shelfmark.operators import knn
+from shelfmark.operators import knn, vectors
 from shelfmark.operators.vectors import approx_nearest_vectors, block_grid, nearest_vectors, top_products
 
 
@@ -64,6 +64,22 @@ def test_top_products_pass_over_excluded_pairs(spark):
     assert lists(excluded=excluded) == {1: {8, 6}, 2: {1, 2}, 3: {1}}
 
 
+def test_near_ties_keep_their_exact_order():
+    rng = np.random.default_rng(5)
+    ids = np.arange(300)
+    # lengths differ by less than single precision can tell, beside a very long and an empty vector
+    b = np.outer(1 + rng.permutation(300) * 1e-10, [3.0, 4.0]) * 1e30
+    b[7], b[9] = [-1e36, 0.0], [0.0, 0.0]
+    a = np.array([[0.6, 0.8], [1.2, 1.6], [0.0, 0.0]])
+    barred = int(np.argmax(b[:, 0]))
+    row, column, score = vectors._largest(a, b, ids, 3, (np.array([1]), np.array([barred])))
+    for r, left_out in enumerate(([], [barred], [])):
+        exact = a[r] @ b.T
+        best = sorted(set(ids) - set(left_out), key=lambda i: (-exact[i], i))[:3]
+        assert column[row == r].tolist() == best
+        assert score[row == r] == pytest.approx(exact[best])
+
+
 def test_vectors_travel_to_few_blocks():
     """100,000 vectors are copied for a few blocks only, a few queries make no more of them."""
     assert block_grid(100_000, 100_000, 65_536, 12) == (3, 4)
